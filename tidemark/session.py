@@ -57,3 +57,34 @@ def to_local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
+
+
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, once per application.
+
+    Operators that run Python in tasks (grouped-map and stateful pandas
+    functions) need it on every executor.  The package is zipped into the
+    shared folder and added with ``addPyFile``, as ``--py-files`` would; an
+    installed package makes this a harmless no-op.
+    """
+    import os
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _shipped:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target_dir = to_local_path(scratch_dir(spark, "pyfiles"))
+    os.makedirs(target_dir, exist_ok=True)
+    archive = os.path.join(target_dir, "tidemark.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    _shipped.add(app)
