@@ -1,10 +1,13 @@
 """Readers and writers: input tables, result folders, text files and counters."""
 
+from tidemark.sources.counter import counter_range, counter_stream
 from tidemark.sources.results import read_results, write_results
 from tidemark.sources.tables import read_table
 from tidemark.sources.text import read_lines, stream_lines, write_text_files
 
 __all__ = [
+    "counter_range",
+    "counter_stream",
     "read_lines",
     "read_results",
     "read_table",
