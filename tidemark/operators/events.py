@@ -1,8 +1,11 @@
 """Event-line ingest: drop redelivered copies, validate and parse.
 
 An arrival is identified by ``seq``; a redelivered line repeats the whole row,
-so one row per ``seq`` is kept.  Dropping copies shuffles by ``seq``, which is
-spread evenly whatever the keys are.
+so removing identical rows keeps one row per ``seq``.  That is a hash
+aggregation on the row itself, combined map-side before its shuffle; it is
+preferred over ``dropDuplicates(["seq"])``, whose ``first()`` of string
+columns plans as a sort-based aggregation.  Select only the needed columns
+first: the copies agree on every column, and fewer columns shuffle less.
 """
 
 from __future__ import annotations
@@ -14,8 +17,8 @@ from tidemark.functions.events import parse_event_line
 
 
 def distinct_arrivals(lines: DataFrame, seq: str = "seq") -> DataFrame:
-    """One row per arrival: copies sharing ``seq`` count once."""
-    return lines.dropDuplicates([seq])
+    """One row per arrival: copies sharing ``seq`` (whole-row repeats) count once."""
+    return lines.distinct()
 
 
 def parse_arrivals(lines: DataFrame, value: str = "value", seq: str = "seq") -> DataFrame:
@@ -36,7 +39,7 @@ def parse_arrivals(lines: DataFrame, value: str = "value", seq: str = "seq") ->
 def valid_events(lines: DataFrame, value: str = "value", seq: str = "seq") -> DataFrame:
     """``seq, event_ms, key`` of every valid distinct arrival."""
     return (
-        parse_arrivals(lines, value, seq)
+        parse_arrivals(lines.select(seq, value), value, seq)
         .where(F.col("valid"))
         .select(F.col(seq).alias("seq"), "event_ms", "key")
     )

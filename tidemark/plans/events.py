@@ -298,7 +298,8 @@ def late_share_by_hour(spark: SparkSession, root: str) -> DataFrame:
 
 def event_lag_by_key(spark: SparkSession, root: str) -> DataFrame:
     """Per key, how far event time trails arrival time (input to choosing a delay)."""
-    arrivals = parse_arrivals(read_table(spark, root, "event_lines")).where(F.col("valid"))
+    lines = read_table(spark, root, "event_lines").select("seq", "arrived_at", "value")
+    arrivals = parse_arrivals(lines).where(F.col("valid"))
     lag = epoch_ms(F.col("arrived_at")) - F.col("event_ms")
     return arrivals.groupBy("key").agg(
         F.count("*").alias("arrivals"),
