@@ -50,7 +50,9 @@ def test_bounded_run(spark, rule):
 
 
 def test_marker_run(spark):
-    closing, classified = replay(events_of(spark, MARKER_RUN), Markers(["a", "b"]))
+    events = events_of(spark, MARKER_RUN)
+    closing, classified = replay(events, Markers(["a", "b"]))
+    closing = eventtime.closer_details(events, closing)
     emitted = rows(window_counts(classified, ("emitted",)))
     assert emitted == [
         (10000, "a", 1), (10000, "b", 1),

@@ -116,36 +116,34 @@ def watermark_ms(events: DataFrame, rule: Rule) -> DataFrame:
 
 
 def window_closing(events: DataFrame, rule: Rule, size_ms: int) -> DataFrame:
-    """One row per window holding arrivals, with the arrival that closed it.
-
-    Columns: ``window_start_ms, close_seq, close_ms, close_key,
-    closed_from_start``.  ``close_*`` are null when nothing closed the window
-    or when it was closed before the first arrival (``closed_from_start``,
-    only for a bounded delay whose maximum starts at ``initial_max_ms``).
-    The result is materialised in the shared checkpoint folder.
+    """One row per window holding arrivals, with the ``seq`` of the arrival that closed it.
+
+    Columns: ``window_start_ms, close_seq, closed_from_start``.  ``close_seq``
+    is null when nothing closed the window or when it was closed before the
+    first arrival (``closed_from_start``, only for a bounded delay whose
+    maximum starts at ``initial_max_ms``).  Only fixed-width aggregates are
+    used, so the pass over the arrivals is a hash aggregation with map-side
+    combining.  The result is materialised in the shared checkpoint folder.
     """
-    closer = F.struct(
-        F.col("seq").alias("seq"), F.col("event_ms").alias("ms"), F.col("key").alias("key")
-    )
     entries = events.select(
         F.inline(
             F.array(
                 F.struct(
                     window_start_ms(F.col("event_ms"), size_ms).alias("start"),
                     F.lit(True).alias("has_data"),
-                    F.when(F.lit(False), closer).alias("closer"),
+                    F.lit(None).cast("bigint").alias("seq"),
                 ),
                 F.struct(
                     _closes_upto(rule, size_ms).alias("start"),
                     F.lit(False).alias("has_data"),
-                    closer.alias("closer"),
+                    F.col("seq").alias("seq"),
                 ),
             )
         )
     ).where(F.col("start").isNotNull())
     per_start = materialize(
         entries.groupBy("start").agg(
-            F.max("has_data").alias("has_data"), F.min("closer").alias("closer")
+            F.max("has_data").alias("has_data"), F.min("seq").alias("closer_seq")
         )
     )
     n = per_start.count()
@@ -155,7 +153,7 @@ def window_closing(events: DataFrame, rule: Rule, size_ms: int) -> DataFrame:
         [],
         [F.col("start").desc()],
         -F.col("start"),
-        [Running("first_closer", "min", F.col("closer"))],
+        [Running("first_closer", "min", F.col("closer_seq"))],
         ranges=ranges,
     )
     closed_from_start = F.lit(False)
@@ -164,18 +162,37 @@ def window_closing(events: DataFrame, rule: Rule, size_ms: int) -> DataFrame:
         closed_from_start = F.col("start") + F.lit(size_ms) <= F.lit(
             rule.initial_max_ms - rule.delay_ms
         )
-    first = F.when(~closed_from_start, F.col("first_closer"))
     return materialize(
         suffix.where(F.col("has_data")).select(
             F.col("start").alias("window_start_ms"),
-            first["seq"].alias("close_seq"),
-            first["ms"].alias("close_ms"),
-            first["key"].alias("close_key"),
+            F.when(~closed_from_start, F.col("first_closer")).alias("close_seq"),
             closed_from_start.alias("closed_from_start"),
         )
     )
 
 
+def closer_details(events: DataFrame, closing: DataFrame) -> DataFrame:
+    """Add ``close_ms`` and ``close_key``: the event time and key of each closing arrival.
+
+    The closing arrivals are at most one per window; their ``seq`` values are
+    materialised and, when few enough, broadcast to pick them out of the
+    arrivals in one map-side pass.
+    """
+    seqs = materialize(
+        closing.where(F.col("close_seq").isNotNull()).select(F.col("close_seq").alias("seq")).distinct()
+    )
+    found = join_by_size(events.select("seq", "event_ms", "key"), seqs, on="seq", how="inner")
+    return closing.join(
+        found.select(
+            F.col("seq").alias("close_seq"),
+            F.col("event_ms").alias("close_ms"),
+            F.col("key").alias("close_key"),
+        ),
+        on="close_seq",
+        how="left",
+    )
+
+
 def classify_arrivals(events: DataFrame, closing: DataFrame, size_ms: int) -> DataFrame:
     """Add ``window_start_ms``, ``status`` and ``close_seq`` to every arrival.
 

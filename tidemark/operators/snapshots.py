@@ -16,22 +16,21 @@ def resume_offsets(snapshots: DataFrame) -> DataFrame:
     """``run_id, shard, checkpoint_id, resume_offset`` for every task seen in a run.
 
     A task without a completed checkpoint resumes at 0 with a null
-    ``checkpoint_id``.  One grouped aggregation: the struct maximum picks the
-    latest completed checkpoint and, within it, the last entry.
+    ``checkpoint_id``.  Two hash aggregations with fixed-width orderings:
+    per checkpoint the last entry (largest ``entry_no``), then per task the
+    latest completed checkpoint.
     """
-    latest = F.max(
-        F.when(
-            F.col("completed"),
-            F.struct(
-                F.col("checkpoint_id").alias("checkpoint_id"),
-                F.col("entry_no").alias("entry_no"),
-                F.col("next_offset").alias("next_offset"),
-            ),
-        )
-    ).alias("latest")
-    return snapshots.groupBy("run_id", "shard").agg(latest).select(
-        "run_id",
-        "shard",
-        F.col("latest.checkpoint_id").alias("checkpoint_id"),
-        F.coalesce(F.col("latest.next_offset"), F.lit(0).cast("bigint")).alias("resume_offset"),
+    completed = F.col("completed")
+    per_checkpoint = snapshots.groupBy("run_id", "shard", "checkpoint_id").agg(
+        F.max_by(
+            F.when(completed, F.col("next_offset")), F.when(completed, F.col("entry_no"))
+        ).alias("last_offset"),
+        F.max(completed).alias("restorable"),
+    )
+    restorable_id = F.when(F.col("restorable"), F.col("checkpoint_id"))
+    return per_checkpoint.groupBy("run_id", "shard").agg(
+        F.max(restorable_id).alias("checkpoint_id"),
+        F.coalesce(F.max_by("last_offset", restorable_id), F.lit(0).cast("bigint")).alias(
+            "resume_offset"
+        ),
     )

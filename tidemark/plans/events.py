@@ -22,6 +22,7 @@ from tidemark.operators.eventtime import (
     Markers,
     Rule,
     classify_arrivals,
+    closer_details,
     status_counts,
     tumbling_counts,
     watermark_ms,
@@ -234,7 +235,7 @@ def marker_windows_flushed(spark: SparkSession, root: str) -> DataFrame:
 def window_closers(spark: SparkSession, root: str) -> DataFrame:
     """Per window holding data, the arrival whose bounded-delay watermark closed it."""
     r = replay(spark, root, BOUNDED)
-    return r.closing.select(
+    return closer_details(r.ingested.valid, r.closing).select(
         _ts("window_start_ms").alias("window_start"),
         _ts(F.col("window_start_ms") + F.lit(WINDOW_MS)).alias("window_end"),
         "close_seq",
@@ -245,7 +246,7 @@ def window_closers(spark: SparkSession, root: str) -> DataFrame:
 def marker_window_closers(spark: SparkSession, root: str) -> DataFrame:
     """Per window holding data, the marker arrival that closed it."""
     r = replay(spark, root, MARKERS)
-    return r.closing.select(
+    return closer_details(r.ingested.valid, r.closing).select(
         _ts("window_start_ms").alias("window_start"),
         _ts(F.col("window_start_ms") + F.lit(WINDOW_MS)).alias("window_end"),
         "close_seq",
