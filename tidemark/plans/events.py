@@ -357,3 +357,24 @@ def results_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     for _ in range(2):
         write_results(windows, path, partition_by=["window_date"])
     return read_results(spark, path).select("window_start", "window_end", "key", "count")
+
+
+# Candidate bounded delays for choosing one: from no delay to a minute.
+CANDIDATE_DELAYS_MS = (0, 1_000, 3_000, 10_000, 60_000)
+
+
+def late_rows_by_delay(spark: SparkSession, root: str) -> DataFrame:
+    """Per candidate bounded delay: arrivals emitted, late and pending in 10 s windows.
+
+    Shows what a longer delay buys (fewer late rows) against what it costs
+    (more windows still open), to pick the delay of the window job.
+    """
+    ing = ingest_event_lines(spark, root)
+    parts = []
+    for delay in CANDIDATE_DELAYS_MS:
+        r = replay(spark, root, BoundedDelay(delay), WINDOW_MS, ingested=ing)
+        parts.append(status_counts(r.classified, []).select(F.lit(delay).cast("bigint").alias("delay_ms"), "*"))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

@@ -214,3 +214,17 @@ SELECT rule_name, count(*) FILTER (WHERE status = 'emitted') AS emitted,
        count(*) FILTER (WHERE status = 'pending') AS pending
 FROM classes GROUP BY rule_name
 """
+
+_CANDIDATES = """rules AS (
+    SELECT CAST(d AS VARCHAR) AS rule_name, 10000::BIGINT AS w, d::BIGINT AS d,
+           NULL::BIGINT AS m0, NULL::VARCHAR[] AS markers
+    FROM (VALUES (0), (1000), (3000), (10000), (60000)) AS t(d)
+)"""
+
+LATE_ROWS_BY_DELAY_SQL = _with(_ARRIVALS, _CANDIDATES, _REPLAY) + """
+SELECT CAST(rule_name AS BIGINT) AS delay_ms,
+       count(*) FILTER (WHERE status = 'emitted') AS emitted,
+       count(*) FILTER (WHERE status = 'late') AS late,
+       count(*) FILTER (WHERE status = 'pending') AS pending
+FROM classes GROUP BY rule_name
+"""

@@ -35,6 +35,10 @@ TEXT_LINES_SCHEMA = (
 )
 
 
+def _partitions(n: int | None) -> dict[str, str]:
+    return {} if n is None else {"spark.sql.shuffle.partitions": str(int(n))}
+
+
 def stream_table(
     spark: SparkSession, path: str, schema: str, max_files_per_trigger: int | None = 1
 ) -> DataFrame:
@@ -52,13 +56,20 @@ def start_event_ingest(
     checkpoint: str,
     trigger: dict | None = None,
     redelivery_horizon: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Stage relayed event lines: one output file per input file, copies removed."""
+    """Stage relayed event lines: one output file per input file, copies removed.
+
+    ``state_partitions`` fixes the number of state-store partitions when the
+    checkpoint is first created (default: the session's shuffle partitions).
+    """
     lines = stream_event_lines(spark, lines_dir, max_files_per_trigger=1)
     # One task per micro-batch keeps one output file per input file, which the
     # window stage relies on to move its watermark after whole files.
     parsed = ingest_stream(lines, redelivery_horizon).coalesce(1)
-    return start_files(parsed, staged_dir, checkpoint, trigger=trigger, name=None)
+    return start_files(
+        parsed, staged_dir, checkpoint, trigger=trigger, settings=_partitions(state_partitions)
+    )
 
 
 def start_live_windows(
@@ -69,13 +80,13 @@ def start_live_windows(
     rule: Rule,
     size_ms: int,
     trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append each window once, when ``rule``'s watermark closes it."""
     events = stream_parsed(spark, staged_dir, max_files_per_trigger=1).where(F.col("valid"))
     counts = live_window_counts(events, rule, size_ms)
-    return start_files(
-        counts, results_dir, checkpoint, trigger=trigger, settings=window_settings(rule)
-    )
+    settings = {**window_settings(rule), **_partitions(state_partitions)}
+    return start_files(counts, results_dir, checkpoint, trigger=trigger, settings=settings)
 
 
 def start_event_key_counts(
