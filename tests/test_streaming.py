@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import shutil
 import tempfile
 import time
 
@@ -137,3 +138,61 @@ def test_counter_range_continues_from_restore_points(spark):
     resume = spark.createDataFrame([(0, 10), (1, 3)], "shard int, resume_offset long")
     got = rows(counter_range(spark, 2, 4, resume))
     assert got == [(0, 10), (0, 11), (1, 3), (1, 4)]
+
+
+def run_parts(spark, parts, schema, start):
+    """Deliver each part as one Parquet file and run ``start`` after each (a restart each time)."""
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    inbox, out, ck = f"{root}/in", f"{root}/out", f"{root}/ck"
+    os.makedirs(inbox)
+    for i, part in enumerate(parts):
+        staging = f"{root}/part{i}"
+        spark.createDataFrame(part, schema).coalesce(1).write.parquet(staging)
+        [name] = [n for n in os.listdir(staging) if n.endswith(".parquet")]
+        target = f"{inbox}/p{i:03d}.parquet"
+        shutil.copyfile(f"{staging}/{name}", target)
+        _clock[0] += 1
+        os.utime(target, (_clock[0], _clock[0]))
+        run_to_end(start(inbox, out, ck))
+    return rows(read_results(spark, out))
+
+
+KV = "seq bigint, key bigint, value bigint, arrived_at timestamp"
+
+
+def test_count_window_survives_restart_mid_group(spark):
+    data = [(i + 1, 1, v, None) for i, v in enumerate([3, 5, 7, 4, 2])]
+    for cut in (1, 2, 3, 4):
+        got = run_parts(spark, [data[:cut], data[cut:]], KV,
+                        lambda i, o, c: live.start_count_window_avg(spark, i, o, c))
+        assert got == [(1, 0, 4), (1, 1, 5)], cut
+
+
+def test_count_window_nulls_and_negative_sums_live(spark):
+    data = [(1, 7, -3, None), (2, 7, None, None), (3, 7, -4, None), (4, 8, 9, None)]
+    got = run_parts(spark, [data[:2], data[2:]], KV,
+                    lambda i, o, c: live.start_count_window_avg(spark, i, o, c))
+    assert got == [(7, 0, -3)]
+
+
+def test_running_sum_same_for_any_cut(spark):
+    data = [(i + 1, i % 3, None if i % 5 == 0 else i * 7 - 20, None) for i in range(30)]
+    totals, want = {}, []
+    for seq, key, value, _ in data:
+        totals[key] = totals.get(key, 0) + (value or 0)
+        want.append((seq, key, value, totals[key]))
+    for cuts in ([30], [10, 20], [1, 2, 27]):
+        parts, at = [], 0
+        for n in cuts:
+            parts.append(data[at:at + n])
+            at += n
+        got = run_parts(spark, parts, KV, lambda i, o, c: live.start_running_sums(spark, i, o, c))
+        assert got == sorted(want), cuts
+
+
+def test_buffer_restored_and_released_once(spark):
+    sr = "seq bigint, shard int, key string, value int, arrived_at timestamp"
+    data = [(1, 0, "1", 1, None), (2, 0, "2", 2, None), (3, 0, "3", 3, None), (4, 0, "4", 4, None)]
+    got = run_parts(spark, [data[:3], data[3:]], sr,
+                    lambda i, o, c: live.start_buffered_sink(spark, i, o, c))
+    assert got == [(1, 0, "1", 1, 0), (2, 0, "2", 2, 0), (3, 0, "3", 3, 1), (4, 0, "4", 4, 1)]
