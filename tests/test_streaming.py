@@ -196,3 +196,14 @@ def test_buffer_restored_and_released_once(spark):
     got = run_parts(spark, [data[:3], data[3:]], sr,
                     lambda i, o, c: live.start_buffered_sink(spark, i, o, c))
     assert got == [(1, 0, "1", 1, 0), (2, 0, "2", 2, 0), (3, 0, "3", 3, 1), (4, 0, "4", 4, 1)]
+
+
+def test_upsert_log_compaction_keeps_the_table(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    log = UpsertLog(root, ["k"])
+    log.write_batch(spark.createDataFrame([("a", 1), ("b", 1)], "k string, n long"), 0)
+    log.write_batch(spark.createDataFrame([("a", 2)], "k string, n long"), 1)
+    assert log.compact(spark) == 1
+    log.write_batch(spark.createDataFrame([("b", 7), ("c", 1)], "k string, n long"), 2)
+    assert rows(log.latest(spark)) == [("a", 2), ("b", 7), ("c", 1)]
+    assert rows(log.latest(spark, through=1)) == [("a", 2), ("b", 1)]

@@ -67,24 +67,34 @@ def ship_package(spark: SparkSession) -> None:
 
     Operators that run Python in tasks (grouped-map and stateful pandas
     functions) need it on every executor.  The package is zipped into the
-    shared folder and added with ``addPyFile``, as ``--py-files`` would; an
+    shared folder (through Arrow's file systems, so any scheme the cluster
+    uses works) and added with ``addPyFile``, as ``--py-files`` would; an
     installed package makes this a harmless no-op.
     """
+    import io
     import os
     import zipfile
 
+    from pyarrow import fs
+
     app = spark.sparkContext.applicationId
     if app in _shipped:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target_dir = to_local_path(scratch_dir(spark, "pyfiles"))
-    os.makedirs(target_dir, exist_ok=True)
-    archive = os.path.join(target_dir, "tidemark.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(package_dir):
             for name in files:
                 if name.endswith(".py"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    spark.sparkContext.addPyFile(archive)
+    target = scratch_dir(spark, "pyfiles") + "/tidemark.zip"
+    if target.startswith("file:") or "://" not in target:
+        filesystem, path = fs.LocalFileSystem(), to_local_path(target)
+    else:
+        filesystem, path = fs.FileSystem.from_uri(target)
+    filesystem.create_dir(path.rsplit("/", 1)[0], recursive=True)
+    with filesystem.open_output_stream(path) as out:
+        out.write(buffer.getvalue())
+    spark.sparkContext.addPyFile(target)
     _shipped.add(app)

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators.materialize import join_by_size, materialize
+
 
 def _check(shards: int, rows_per_batch: int) -> None:
     if shards < 1:
@@ -28,9 +30,8 @@ def _numbered(df: DataFrame, shards: int, resume: DataFrame | None) -> DataFrame
     )
     if resume is None:
         return out
-    # One row per shard: the restore points are as small as the parallelism.
-    start = F.broadcast(resume.select("shard", F.col("resume_offset").alias("_start")))
-    return out.join(start, "shard", "left").select(
+    start = materialize(resume.select("shard", F.col("resume_offset").alias("_start")))
+    return join_by_size(out, start, on="shard", how="left").select(
         "shard", (F.col("offset") + F.coalesce(F.col("_start"), F.lit(0))).alias("offset")
     )
 

@@ -4,8 +4,12 @@ Update-mode aggregations emit, per micro-batch, the new value of every key
 that changed.  ``UpsertLog`` appends each batch's revisions to a Parquet
 folder partitioned by batch id; writing a batch replaces that batch's
 partition, so a batch re-run after a failure leaves exactly one copy.  The
-table is the latest revision per key (``latest``), which Spark computes with
-one grouped ``max_by`` over the log.
+table is the latest revision per key (``latest``), one grouped ``max_by``.
+
+``compact`` writes the table as of a batch into a new snapshot folder; later
+reads start from the newest snapshot and only scan the batches after it
+(partition pruning on the batch id), so reads stay cheap on long-running jobs.
+Snapshots are new folders; nothing is deleted.
 """
 
 from __future__ import annotations
@@ -15,7 +19,34 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.session import to_local_path
+
 BATCH_COL = "_batch_id"
+THROUGH_COL = "_through"
+
+
+def _filesystem(path: str):
+    from pyarrow import fs
+
+    if path.startswith("file:") or "://" not in path:
+        return fs.LocalFileSystem(), to_local_path(path)
+    return fs.FileSystem.from_uri(path)
+
+
+def _partition_values(path: str, column: str) -> list[int]:
+    """Values of a ``column=value`` partition folder level below ``path``."""
+    from pyarrow import fs
+
+    filesystem, base = _filesystem(path)
+    info = filesystem.get_file_info(base)
+    if info.type != fs.FileType.Directory:
+        return []
+    values = []
+    for entry in filesystem.get_file_info(fs.FileSelector(base)):
+        name = entry.base_name
+        if entry.type == fs.FileType.Directory and name.startswith(f"{column}="):
+            values.append(int(name.split("=", 1)[1]))
+    return sorted(values)
 
 
 class UpsertLog:
@@ -29,6 +60,10 @@ class UpsertLog:
     def log_path(self) -> str:
         return f"{self.path}/log"
 
+    @property
+    def snapshot_path(self) -> str:
+        return f"{self.path}/snapshots"
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """``foreachBatch`` handler: store the batch's revisions under its id."""
         (
@@ -39,11 +74,38 @@ class UpsertLog:
             .parquet(self.log_path)
         )
 
-    def latest(self, spark: SparkSession) -> DataFrame:
-        """The table: for every key, its row from the latest batch that revised it."""
+    def _revisions(self, spark: SparkSession, through: int | None = None) -> DataFrame:
+        snapshots = _partition_values(self.snapshot_path, THROUGH_COL)
+        if through is not None:
+            snapshots = [s for s in snapshots if s <= through]
         log = spark.read.parquet(self.log_path)
-        values = [c for c in log.columns if c not in self.keys and c != BATCH_COL]
+        if through is not None:
+            log = log.where(F.col(BATCH_COL) <= through)
+        if not snapshots:
+            return log
+        newest = snapshots[-1]
+        base = spark.read.parquet(f"{self.snapshot_path}/{THROUGH_COL}={newest}").withColumn(
+            BATCH_COL, F.lit(newest).cast("bigint")
+        )
+        return base.unionByName(log.where(F.col(BATCH_COL) > newest))
+
+    def latest(self, spark: SparkSession, through: int | None = None) -> DataFrame:
+        """The table: for every key, its row from the latest batch that revised it."""
+        revisions = self._revisions(spark, through)
+        values = [c for c in revisions.columns if c not in self.keys and c != BATCH_COL]
         newest = F.max_by(F.struct(*[F.col(c) for c in values]), F.col(BATCH_COL)).alias("_row")
-        return log.groupBy(*self.keys).agg(newest).select(
+        return revisions.groupBy(*self.keys).agg(newest).select(
             *self.keys, *[F.col(f"_row.{c}").alias(c) for c in values]
         )
+
+    def compact(self, spark: SparkSession) -> int | None:
+        """Write the table as of the newest batch as a snapshot; return that batch id."""
+        batches = _partition_values(self.log_path, BATCH_COL)
+        if not batches:
+            return None
+        through = batches[-1]
+        if through in _partition_values(self.snapshot_path, THROUGH_COL):
+            return through
+        table = self.latest(spark, through)
+        table.write.parquet(f"{self.snapshot_path}/{THROUGH_COL}={through}")
+        return through
