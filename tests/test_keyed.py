@@ -29,7 +29,9 @@ def test_count_window_avg_truncates_toward_zero_and_skips_nulls(spark):
 
 def test_running_sum_matches_brute_force_over_ranges(spark):
     random.seed(11)
-    data = [(i * 3 + 1, random.choice([1, 1, 1, 2, 5]), random.choice([None, 0, 4, -9, 10**9])) for i in range(600)]
+    # Hot keys 1, 2 and 5 take most rows; keys from 100 up form a long, cold tail.
+    keys = [1, 1, 1, 2, 5] + list(range(100, 160))
+    data = [(i * 3 + 1, random.choice(keys), random.choice([None, 0, 4, -9, 10**9])) for i in range(600)]
     df = spark.createDataFrame(data, "seq long, key long, value long")
     got = {r["seq"]: r["running_total"] for r in keyed.running_sum(df, ranges=9).collect()}
     totals = {}

@@ -12,6 +12,11 @@ summary with one row per ``(key, range)`` carries the totals of earlier ranges,
 and each row adds the carry of its range.  This is the classic two-level
 parallel prefix scan:
 
+0. With one key column, only hot keys take the range split: Spark's
+   frequent-items summary (at most ``2 n`` candidates, a fixed bound) finds
+   the keys holding at least ``1 / (2 n)`` of the rows; all other keys use a
+   plain keyed window.  A missed or false candidate changes only the route a
+   key takes, never its result.
 1. One pass computes ``n - 1`` range bounds with ``percentile_approx`` (the
    driver receives ``n - 1`` numbers, a size fixed by ``n``).
 2. Rows are hash-partitioned once by ``(key, range)``.  The local window and the
@@ -151,6 +156,31 @@ def running_aggregate(
                 for a in aggregates
             ],
         )
+    if len(keys) == 1:
+        hot = hot_keys(df, keys[0], 1 / (2 * n))
+        if not hot:
+            return running_aggregate(df, keys, order, range_by, aggregates, ranges=1)
+        is_hot = F.col(keys[0]).isin(hot)
+        cold = running_aggregate(df.where(~is_hot | is_hot.isNull()), keys, order, range_by, aggregates, ranges=1)
+        split = _range_split(df.where(is_hot), keys, order, range_by, aggregates, n)
+        return cold.unionByName(split)
+    return _range_split(df, keys, order, range_by, aggregates, n)
+
+
+def hot_keys(df: DataFrame, key: str, min_share: float) -> list:
+    """Candidate keys holding at least ``min_share`` of the rows (at most ``1 / min_share``)."""
+    found = df.select(key).stat.freqItems([key], support=min_share).first()
+    return [k for k in (found[0] or []) if k is not None]
+
+
+def _range_split(
+    df: DataFrame,
+    keys: list[str],
+    order: Sequence[Column],
+    range_by: str | Column,
+    aggregates: Sequence[Running],
+    n: int,
+) -> DataFrame:
     ranged = add_order_range(df, range_by, n)
     # One struct column carries all keys: struct equality treats null fields as
     # equal, so the carry join stays a plain equi-join on the shuffle keys.
