@@ -16,7 +16,11 @@ def approx_distinct(df: DataFrame, col: str, rsd: float = DISTINCT_RSD) -> DataF
 
 
 def frequent_items(
-    df: DataFrame, col: str, report_share: float = 0.001, candidate_share: float = 0.0005
+    df: DataFrame,
+    col: str,
+    report_share: float = 0.001,
+    candidate_share: float = 0.0005,
+    with_total: bool = False,
 ) -> DataFrame:
     """Items with at least ``report_share`` of all rows, with their counts.
 
@@ -26,7 +30,8 @@ def frequent_items(
     candidate.  The candidate set has that fixed bound, so pass 2 can test
     membership with a broadcast hash set while counting the total: it counts
     the candidates exactly and reports those reaching ``report_share``.
-    Columns: ``<col>, est_count``.
+    Columns: ``<col>, est_count`` (and ``total``, the number of rows, with
+    ``with_total``).
     """
     if not 0 < candidate_share <= report_share:
         raise ValueError("need 0 < candidate_share <= report_share")
@@ -38,8 +43,7 @@ def frequent_items(
     )
     # At most one row per candidate plus the rest: a window over it is small.
     total = F.sum("est_count").over(Window.partitionBy())
-    return (
-        counted.withColumn("_total", total)
-        .where(F.col(col).isNotNull() & (F.col("est_count") >= F.col("_total") * report_share))
-        .select(col, "est_count")
+    found = counted.withColumn("total", total).where(
+        F.col(col).isNotNull() & (F.col("est_count") >= F.col("total") * report_share)
     )
+    return found.select(col, "est_count", *(["total"] if with_total else []))

@@ -30,6 +30,7 @@ from tidemark.operators.eventtime import (
     window_counts,
 )
 from tidemark.operators.events import parse_arrivals, valid_events
+from tidemark.operators.sketches import frequent_items
 from tidemark.session import results_dir, scratch_dir
 from tidemark.sources.results import read_results, write_results
 from tidemark.sources.tables import read_table
@@ -378,3 +379,21 @@ def late_rows_by_delay(spark: SparkSession, root: str) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+# Keys at or above this share of valid arrivals are reported as hot.
+HOT_KEY_SHARE = 0.01
+
+
+def hot_event_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Keys holding at least 1 % of valid arrivals: ``key, count, share``.
+
+    Hot keys are the ones that overload a single task in keyed work; this
+    report tells where range splitting or salting is needed.  Candidates come
+    from a bounded frequent-items summary and are then counted exactly.
+    """
+    events = valid_events(read_table(spark, root, "event_lines"))
+    found = frequent_items(events, "key", HOT_KEY_SHARE, HOT_KEY_SHARE / 2, with_total=True)
+    return found.select(
+        "key", F.col("est_count").alias("count"), (F.col("est_count") / F.col("total")).alias("share")
+    )

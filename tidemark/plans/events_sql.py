@@ -228,3 +228,9 @@ SELECT CAST(rule_name AS BIGINT) AS delay_ms,
        count(*) FILTER (WHERE status = 'pending') AS pending
 FROM classes GROUP BY rule_name
 """
+
+HOT_EVENT_KEYS_SQL = _with(_ARRIVALS) + """
+SELECT key, count(*) AS count, count(*) / sum(count(*)) OVER () AS share
+FROM valid GROUP BY key
+QUALIFY count(*) >= sum(count(*)) OVER () * 0.01
+"""
