@@ -123,7 +123,9 @@ def window_closing(events: DataFrame, rule: Rule, size_ms: int) -> DataFrame:
     first arrival (``closed_from_start``, only for a bounded delay whose
     maximum starts at ``initial_max_ms``).  Only fixed-width aggregates are
     used, so the pass over the arrivals is a hash aggregation with map-side
-    combining.  The result is materialised in the shared checkpoint folder.
+    combining.  The per-window table it derives from is materialised in the
+    shared checkpoint folder, so using the result recomputes only a window
+    over that small table.
     """
     entries = events.select(
         F.inline(
@@ -162,13 +164,12 @@ def window_closing(events: DataFrame, rule: Rule, size_ms: int) -> DataFrame:
         closed_from_start = F.col("start") + F.lit(size_ms) <= F.lit(
             rule.initial_max_ms - rule.delay_ms
         )
-    return materialize(
-        suffix.where(F.col("has_data")).select(
-            F.col("start").alias("window_start_ms"),
-            F.when(~closed_from_start, F.col("first_closer")).alias("close_seq"),
-            closed_from_start.alias("closed_from_start"),
-        )
+    closing = suffix.where(F.col("has_data")).select(
+        F.col("start").alias("window_start_ms"),
+        F.when(~closed_from_start, F.col("first_closer")).alias("close_seq"),
+        closed_from_start.alias("closed_from_start"),
     )
+    return closing
 
 
 def closer_details(events: DataFrame, closing: DataFrame) -> DataFrame:
