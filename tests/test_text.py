@@ -10,7 +10,7 @@ from test_functions import java_split
 from tidemark.operators import sketches, text
 from tidemark.plans import text as text_jobs
 
-WORDS = ["spark flink hadoop", "hive hue spark", "flume flink"]
+WORDS = ["alpha beta gamma", "delta epsilon alpha", "zeta beta"]
 
 
 def test_reference_word_count(spark):
@@ -18,7 +18,7 @@ def test_reference_word_count(spark):
     for normalize in (True, False):
         tokens = text.tokenize(df, normalize=normalize)
         assert rows(text.word_counts(tokens)) == sorted(
-            [("flink", 2), ("flume", 1), ("hadoop", 1), ("hive", 1), ("hue", 1), ("spark", 2)]
+            [("alpha", 2), ("beta", 2), ("delta", 1), ("epsilon", 1), ("gamma", 1), ("zeta", 1)]
         )
     running = text.running_word_counts(text.tokenize(df))
     assert [r["count"] for r in running.orderBy("line_id", "pos").collect()] == [1, 1, 1, 1, 1, 2, 1, 2]
