@@ -49,3 +49,14 @@ def test_buffer_and_results(spark):
     assert spark.read.parquet(path).count() == 3
     tokens = api.tokenize(spark.createDataFrame([("A  b ",)], "value string"), normalize=False)
     assert [r["word"] for r in tokens.orderBy("pos").collect()] == ["A", "", "b"]
+
+
+def test_user_column_names_and_timestamps(spark):
+    df = spark.createDataFrame(
+        [(i + 1, v.split(" ")[1], int(v.split(" ")[0])) for i, v in enumerate(RUN[:-1])],
+        "arrival long, user string, ms long",
+    ).withColumn("at", F.timestamp_millis("ms"))
+    closed = api.tumbling_sum(df, 10_000, api.bounded(3_000), key="user", time="at", order="arrival")
+    assert rows(closed.select(F.unix_millis("window_start"), "key", "total")) == [(10000, "a", 3), (10000, "b", 2)]
+    classes = api.classify_arrivals(df, 10_000, api.bounded(3_000), key="user", time="ms", order="arrival")
+    assert rows(classes.where("status = 'pending'"), ["seq"]) == [(5,), (7,), (8,)]

@@ -100,15 +100,35 @@ def buffered_batches(
     return buffering.buffered_batches(numbered, include_pending)
 
 
+def _events(df: DataFrame, key: str, time: str, order: str, extra: Column | None = None) -> DataFrame:
+    """Rename user columns to ``seq, event_ms, key``; ``time`` may be a timestamp or epoch ms."""
+    t = F.col(time)
+    ms = F.unix_millis(t) if dict(df.dtypes)[time].startswith("timestamp") else t.cast("bigint")
+    cols = [F.col(order).alias("seq"), ms.alias("event_ms"), F.col(key).alias("key")]
+    if extra is not None:
+        cols.append(extra.alias("_value"))
+    return df.select(*cols)
+
+
 def tumbling_sum(
-    df: DataFrame, size_ms: int, watermark: Rule | None = None, value: Column | None = None
+    df: DataFrame,
+    size_ms: int,
+    watermark: Rule | None = None,
+    value: Column | None = None,
+    key: str = "key",
+    time: str = "event_ms",
+    order: str = "seq",
 ) -> DataFrame:
-    """Per window and key: the count (or the sum of ``value``) of valid events.
+    """Per window and key: the count (or the sum of ``value``) of events.
 
-    ``df`` has ``seq, event_ms, key``.  Without a watermark every row counts;
-    with one, only windows the rule closed are returned (replay on a table,
-    live closing on a stream, where ``value`` is not supported).
+    ``time`` is a timestamp or epoch-millisecond column, ``order`` the arrival
+    order.  Without a watermark every row counts; with one, only windows the
+    rule closed are returned (replay on a table, live closing on a stream,
+    where ``value`` is not supported).  Output: ``window_start, window_end,
+    key, total``.
     """
+    df = _events(df, key, time, order, value)
+    value = None if value is None else F.col("_value")
     if df.isStreaming:
         if watermark is None or value is not None:
             raise ValueError("live windows need a watermark rule and count rows")
@@ -133,10 +153,21 @@ def tumbling_sum(
     )
 
 
-def classify_arrivals(df: DataFrame, size_ms: int, watermark: Rule) -> DataFrame:
-    """Every arrival (``seq, event_ms, key``) with ``window_start_ms, status, close_seq``."""
-    closing = eventtime.window_closing(df, watermark, size_ms)
-    return eventtime.classify_arrivals(df, closing, size_ms)
+def classify_arrivals(
+    df: DataFrame,
+    size_ms: int,
+    watermark: Rule,
+    key: str = "key",
+    time: str = "event_ms",
+    order: str = "seq",
+) -> DataFrame:
+    """Every arrival as ``seq, event_ms, key, window_start_ms, status, close_seq``.
+
+    ``status`` is ``emitted``, ``late`` or ``pending`` under the rule.
+    """
+    events = _events(df, key, time, order)
+    closing = eventtime.window_closing(events, watermark, size_ms)
+    return eventtime.classify_arrivals(events, closing, size_ms)
 
 
 def write_results(
