@@ -1,7 +1,9 @@
 """Live stream jobs: each starts a Structured Streaming query on given folders.
 
 Every job takes its input folder, output folder and checkpoint folder and
-returns the started ``StreamingQuery``; with the default ``availableNow``
+returns the started ``StreamingQuery``; ``state_partitions`` fixes the number
+of state-store partitions when a checkpoint is first created (default: the
+session's shuffle partitions); with the default ``availableNow``
 trigger it processes what has arrived and stops, and starting it again on the
 same checkpoint resumes after the last committed micro-batch.  Results are
 appended once by the file sink or upserted through an ``UpsertLog``.
@@ -97,12 +99,16 @@ def start_event_key_counts(
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
     redelivery_horizon: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Running count of valid events per key, upserted into ``table_dir``."""
     lines = stream_event_lines(spark, lines_dir, max_files_per_trigger)
     events = ingest_stream(lines, redelivery_horizon).where(F.col("valid"))
     counts = events.groupBy("key").agg(F.count("*").alias("count"))
-    return start_batches(counts, UpsertLog(table_dir, ["key"]).write_batch, checkpoint, trigger=trigger)
+    return start_batches(
+        counts, UpsertLog(table_dir, ["key"]).write_batch, checkpoint, trigger=trigger,
+        settings=_partitions(state_partitions),
+    )
 
 
 def start_tumbling_counts(
@@ -113,6 +119,7 @@ def start_tumbling_counts(
     size_ms: int,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Window counts per key without a watermark; revised rows are upserted."""
     lines = stream_event_lines(spark, lines_dir, max_files_per_trigger)
@@ -126,26 +133,42 @@ def start_tumbling_counts(
         "count",
     )
     log = UpsertLog(table_dir, ["window_start", "key"])
-    return start_batches(out, log.write_batch, checkpoint, trigger=trigger)
+    return start_batches(out, log.write_batch, checkpoint, trigger=trigger, settings=_partitions(state_partitions))
 
 
 def start_keyed_sums(
-    spark: SparkSession, values_dir: str, table_dir: str, checkpoint: str, trigger: dict | None = None
+    spark: SparkSession,
+    values_dir: str,
+    table_dir: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Per-key totals and row counts of a keyed-values stream, upserted by key."""
     values = stream_table(spark, values_dir, KEYED_VALUES_SCHEMA)
     totals = values.groupBy("key").agg(
         F.sum("value").cast("bigint").alias("total"), F.count("*").alias("rows")
     )
-    return start_batches(totals, UpsertLog(table_dir, ["key"]).write_batch, checkpoint, trigger=trigger)
+    return start_batches(
+        totals, UpsertLog(table_dir, ["key"]).write_batch, checkpoint, trigger=trigger,
+        settings=_partitions(state_partitions),
+    )
 
 
 def start_running_sums(
-    spark: SparkSession, values_dir: str, results_dir: str, checkpoint: str, trigger: dict | None = None
+    spark: SparkSession,
+    values_dir: str,
+    results_dir: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """One row per arrival with its key's running total, appended once."""
     values = stream_table(spark, values_dir, KEYED_VALUES_SCHEMA).select("seq", "key", "value")
-    return start_files(stateful.live_running_sum(values), results_dir, checkpoint, trigger=trigger)
+    return start_files(
+        stateful.live_running_sum(values), results_dir, checkpoint, trigger=trigger,
+        settings=_partitions(state_partitions),
+    )
 
 
 def start_count_window_avg(
@@ -155,11 +178,12 @@ def start_count_window_avg(
     checkpoint: str,
     size: int = 2,
     trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """The count-window average per key, each average appended once."""
     values = stream_table(spark, values_dir, KEYED_VALUES_SCHEMA).select("seq", "key", "value")
     averages = stateful.live_count_window_avg(values, size=size)
-    return start_files(averages, results_dir, checkpoint, trigger=trigger)
+    return start_files(averages, results_dir, checkpoint, trigger=trigger, settings=_partitions(state_partitions))
 
 
 def start_buffered_sink(
@@ -169,20 +193,26 @@ def start_buffered_sink(
     checkpoint: str,
     threshold: int = 2,
     trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """The buffering sink: rows of each shard released in groups of ``threshold``."""
     records = stream_table(spark, records_dir, SINK_RECORDS_SCHEMA).select("seq", "shard", "key", "value")
     released = stateful.live_buffered_batches(records, threshold)
-    return start_files(released, results_dir, checkpoint, trigger=trigger)
+    return start_files(released, results_dir, checkpoint, trigger=trigger, settings=_partitions(state_partitions))
 
 
 def start_text_lines(
-    spark: SparkSession, text_dir: str, results_dir: str, checkpoint: str,
-    max_files_per_trigger: int | None = None, trigger: dict | None = None,
+    spark: SparkSession,
+    text_dir: str,
+    results_dir: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Lines of the text files arriving in ``text_dir``, each appended once."""
     lines = stream_lines(spark, text_dir, max_files_per_trigger)
-    return start_files(lines, results_dir, checkpoint, trigger=trigger)
+    return start_files(lines, results_dir, checkpoint, trigger=trigger, settings=_partitions(state_partitions))
 
 
 def start_word_counts(
@@ -193,18 +223,30 @@ def start_word_counts(
     normalize: bool = True,
     max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Latest total of every word in the arriving text files, upserted by word."""
     lines = stream_lines(spark, text_dir, max_files_per_trigger)
     tokens = tokenize(lines, "value", keep=(), normalize=normalize)
     counts = tokens.groupBy("word").agg(F.count("*").alias("count"))
-    return start_batches(counts, UpsertLog(table_dir, ["word"]).write_batch, checkpoint, trigger=trigger)
+    return start_batches(
+        counts, UpsertLog(table_dir, ["word"]).write_batch, checkpoint, trigger=trigger,
+        settings=_partitions(state_partitions),
+    )
 
 
 def start_running_word_counts(
-    spark: SparkSession, lines_dir: str, results_dir: str, checkpoint: str, trigger: dict | None = None
+    spark: SparkSession,
+    lines_dir: str,
+    results_dir: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Every token occurrence of arriving lines with its word's running count."""
     lines = stream_table(spark, lines_dir, TEXT_LINES_SCHEMA)
     tokens = tokenize(lines, "value", keep=("line_id",))
-    return start_files(stateful.live_running_word_count(tokens), results_dir, checkpoint, trigger=trigger)
+    return start_files(
+        stateful.live_running_word_count(tokens), results_dir, checkpoint, trigger=trigger,
+        settings=_partitions(state_partitions),
+    )
