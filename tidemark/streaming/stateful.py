@@ -15,6 +15,7 @@ hot key puts on a single task.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +27,14 @@ from tidemark.session import ship_package
 
 INT64_MAX = np.iinfo(np.int64).max
 
+# PySpark's state serializer concatenates empty frames, which pandas warns about
+# once per group; the workers import this module, so the filter applies there.
+warnings.filterwarnings(
+    "ignore",
+    message="The behavior of DataFrame concatenation with empty or all-NA entries",
+    category=FutureWarning,
+)
+
 
 def _ordered(chunks: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
     frames = list(chunks)
