@@ -49,7 +49,7 @@ def run_windows(spark, lines, rule, restart_after=None):
             seq = lines.index(value) + 1
             deliver(inbox, f"f{seq:04d}.json", relay(seq, value))
         run_to_end(live.start_event_ingest(spark, inbox, staged, f"{root}/ck1"))
-        progress += run_to_end(live.start_live_windows(spark, staged, out, f"{root}/ck2", rule, 10_000))
+        progress += run_to_end(live.start_live_windows(spark, inbox, out, f"{root}/ck2", rule, 10_000))
     got = read_results(spark, out).select(
         F.unix_millis("window_start").alias("start"), "key", "count"
     )
@@ -207,3 +207,35 @@ def test_upsert_log_compaction_keeps_the_table(spark):
     log.write_batch(spark.createDataFrame([("b", 7), ("c", 1)], "k string, n long"), 2)
     assert rows(log.latest(spark)) == [("a", 2), ("b", 7), ("c", 1)]
     assert rows(log.latest(spark, through=1)) == [("a", 2), ("b", 1)]
+
+
+def test_live_window_sums_through_the_facade(spark):
+    from tidemark import api
+    from tidemark.streaming.events import ingest_stream, stream_event_lines
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    inbox = f"{root}/in"
+    os.makedirs(inbox)
+    for i, value in enumerate(MARKER_RUN):
+        deliver(inbox, f"f{i:04d}.json", relay(i + 1, value))
+    events = ingest_stream(stream_event_lines(spark, inbox)).where("valid")
+    sums = api.tumbling_sum(events, 10_000, api.punctuated(["a", "b"]), value=F.col("event_ms"))
+    run_to_end(api.run_stream(sums, f"{root}/out", f"{root}/ck", watermark=api.punctuated(["a", "b"])))
+    got = rows(read_results(spark, f"{root}/out").select(F.unix_millis("window_start"), "key", "total"))
+    assert got == [
+        (10000, "a", 10000), (10000, "b", 19999),
+        (20000, "a", 20000), (20000, "b", 25000),
+        (30000, "b", 61000), (30000, "c", 39999),
+    ]
+
+
+def test_live_windows_ignore_a_copy_in_a_later_file(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    inbox, out = f"{root}/in", f"{root}/out"
+    os.makedirs(inbox)
+    deliver(inbox, "f1.json", relay(1, "10000 a") + relay(2, "11000 a"))
+    deliver(inbox, "f2.json", relay(2, "11000 a") + relay(3, "12000 b"))
+    deliver(inbox, "f3.json", relay(4, "30000 c"))
+    run_to_end(live.start_live_windows(spark, inbox, out, f"{root}/ck", BoundedDelay(3000), 10_000))
+    got = rows(read_results(spark, out).select(F.unix_millis("window_start"), "key", "count"))
+    assert got == [(10000, "a", 2), (10000, "b", 1)]

@@ -123,16 +123,17 @@ def tumbling_sum(
 
     ``time`` is a timestamp or epoch-millisecond column, ``order`` the arrival
     order.  Without a watermark every row counts; with one, only windows the
-    rule closed are returned (replay on a table, live closing on a stream,
-    where ``value`` is not supported).  Output: ``window_start, window_end,
-    key, total``.
+    rule closed are returned (replay on a table, live closing on a stream).
+    Output: ``window_start, window_end, key, total``.
     """
     df = _events(df, key, time, order, value)
     value = None if value is None else F.col("_value")
     if df.isStreaming:
-        if watermark is None or value is not None:
-            raise ValueError("live windows need a watermark rule and count rows")
-        return live_window_counts(df, watermark, size_ms)
+        if watermark is None:
+            raise ValueError("live windows need a watermark rule")
+        live = live_window_counts(df, watermark, size_ms, value)
+        measure = "count" if value is None else "total"
+        return live.select("window_start", "window_end", "key", F.col(measure).alias("total"))
     measure = F.count("*") if value is None else F.sum(value)
     if watermark is None:
         start = eventtime.window_start_ms(F.col("event_ms"), size_ms)

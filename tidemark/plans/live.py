@@ -8,10 +8,12 @@ trigger it processes what has arrived and stops, and starting it again on the
 same checkpoint resumes after the last committed micro-batch.  Results are
 appended once by the file sink or upserted through an ``UpsertLog``.
 
-Event jobs run in two stages.  ``start_event_ingest`` drops redelivered
-copies, validates lines and writes one file per input file (the quarantine is
-the ``valid = false`` part); ``start_live_windows`` reads that output one file
-per micro-batch, so the watermark moves after each whole input file.
+``start_event_ingest`` stages every arrival once, parsed and flagged
+(the quarantine is its ``valid = false`` part), taking many files per
+micro-batch.  ``start_live_windows`` reads the relayed lines itself, one file
+per micro-batch so the watermark moves after each whole input file; it drops
+copies before the watermark is applied, so its window aggregation is the only
+operator that judges lateness, against the current micro-batch's watermark.
 """
 
 from __future__ import annotations
@@ -20,12 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidemark.functions.events import parse_event_line
 from tidemark.functions.time import window_start_ms
 from tidemark.operators.eventtime import Rule
 from tidemark.operators.text import tokenize
 from tidemark.sources.text import stream_lines
 from tidemark.streaming import stateful
-from tidemark.streaming.events import ingest_stream, stream_event_lines, stream_parsed
+from tidemark.streaming.events import ingest_stream, stream_event_lines
 from tidemark.streaming.jobs import start_batches, start_files
 from tidemark.streaming.sinks import UpsertLog
 from tidemark.streaming.windows import live_window_counts, window_settings
@@ -58,17 +61,12 @@ def start_event_ingest(
     checkpoint: str,
     trigger: dict | None = None,
     redelivery_horizon: str | None = None,
+    max_files_per_trigger: int | None = None,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Stage relayed event lines: one output file per input file, copies removed.
-
-    ``state_partitions`` fixes the number of state-store partitions when the
-    checkpoint is first created (default: the session's shuffle partitions).
-    """
-    lines = stream_event_lines(spark, lines_dir, max_files_per_trigger=1)
-    # One task per micro-batch keeps one output file per input file, which the
-    # window stage relies on to move its watermark after whole files.
-    parsed = ingest_stream(lines, redelivery_horizon).coalesce(1)
+    """Stage relayed event lines, copies removed, each flagged valid or not."""
+    lines = stream_event_lines(spark, lines_dir, max_files_per_trigger=max_files_per_trigger)
+    parsed = ingest_stream(lines, redelivery_horizon)
     return start_files(
         parsed, staged_dir, checkpoint, trigger=trigger, settings=_partitions(state_partitions)
     )
@@ -76,7 +74,7 @@ def start_event_ingest(
 
 def start_live_windows(
     spark: SparkSession,
-    staged_dir: str,
+    lines_dir: str,
     results_dir: str,
     checkpoint: str,
     rule: Rule,
@@ -84,9 +82,18 @@ def start_live_windows(
     trigger: dict | None = None,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Append each window once, when ``rule``'s watermark closes it."""
-    events = stream_parsed(spark, staged_dir, max_files_per_trigger=1).where(F.col("valid"))
-    counts = live_window_counts(events, rule, size_ms)
+    """Append each window once, when ``rule``'s watermark closes it.
+
+    Reads one relayed-line file per micro-batch.  Copies are dropped by
+    ``seq`` (state kept for every arrival) before the watermark is applied.
+    """
+    lines = stream_event_lines(spark, lines_dir, max_files_per_trigger=1)
+    events = ingest_stream(lines).where(F.col("valid"))
+    parsed = parse_event_line(F.col("value"))
+    markers = lines.where(parsed.valid).select(
+        parsed.event_ms.alias("event_ms"), parsed.key.alias("key")
+    )
+    counts = live_window_counts(events, rule, size_ms, marker_source=markers)
     settings = {**window_settings(rule), **_partitions(state_partitions)}
     return start_files(counts, results_dir, checkpoint, trigger=trigger, settings=settings)
 
