@@ -118,6 +118,15 @@ def watermark_ms(events: DataFrame, rule: Rule) -> DataFrame:
 def window_closing(events: DataFrame, rule: Rule, size_ms: int) -> DataFrame:
     """One row per window holding arrivals, with the ``seq`` of the arrival that closed it.
 
+    See ``window_closing_bounded``, which also returns an upper bound of the
+    result's row count.
+    """
+    return window_closing_bounded(events, rule, size_ms)[0]
+
+
+def window_closing_bounded(events: DataFrame, rule: Rule, size_ms: int) -> tuple[DataFrame, int]:
+    """``window_closing`` and an upper bound of its row count (windows and closer starts).
+
     Columns: ``window_start_ms, close_seq, closed_from_start``.  ``close_seq``
     is null when nothing closed the window or when it was closed before the
     first arrival (``closed_from_start``, only for a bounded delay whose
@@ -169,7 +178,7 @@ def window_closing(events: DataFrame, rule: Rule, size_ms: int) -> DataFrame:
         F.when(~closed_from_start, F.col("first_closer")).alias("close_seq"),
         closed_from_start.alias("closed_from_start"),
     )
-    return closing
+    return closing, n
 
 
 def closer_details(events: DataFrame, closing: DataFrame) -> DataFrame:
@@ -194,12 +203,16 @@ def closer_details(events: DataFrame, closing: DataFrame) -> DataFrame:
     )
 
 
-def classify_arrivals(events: DataFrame, closing: DataFrame, size_ms: int) -> DataFrame:
+def classify_arrivals(
+    events: DataFrame, closing: DataFrame, size_ms: int, closing_rows: int | None = None
+) -> DataFrame:
     """Add ``window_start_ms``, ``status`` and ``close_seq`` to every arrival.
 
     ``status`` is ``emitted`` when the window closed at this or a later
     arrival, ``late`` when it closed at an earlier one (or before the first
-    arrival), and ``pending`` when it never closed.
+    arrival), and ``pending`` when it never closed.  ``closing_rows``, an upper
+    bound of the closing table's rows, spares counting it for the broadcast
+    check.
     """
     with_window = events.withColumn(
         "window_start_ms", window_start_ms(F.col("event_ms"), size_ms)
@@ -209,6 +222,7 @@ def classify_arrivals(events: DataFrame, closing: DataFrame, size_ms: int) -> Da
         closing.select("window_start_ms", "close_seq", "closed_from_start"),
         on="window_start_ms",
         how="left",
+        small_rows=closing_rows,
     )
     status = (
         F.when(F.col("closed_from_start"), F.lit(LATE))

@@ -26,7 +26,7 @@ from tidemark.operators.eventtime import (
     status_counts,
     tumbling_counts,
     watermark_ms,
-    window_closing,
+    window_closing_bounded,
     window_counts,
 )
 from tidemark.operators.events import parse_arrivals, valid_events
@@ -105,8 +105,8 @@ def replay(spark: SparkSession, root: str, rule: Rule, size_ms: int = WINDOW_MS,
            ingested: Ingested | None = None) -> Replay:
     """Ingest (unless given) and replay ``rule``: window closers and arrival classes."""
     ing = ingested or ingest_event_lines(spark, root)
-    closing = window_closing(ing.valid, rule, size_ms)
-    classified = classify_arrivals(ing.valid, closing, size_ms)
+    closing, bound = window_closing_bounded(ing.valid, rule, size_ms)
+    classified = classify_arrivals(ing.valid, closing, size_ms, closing_rows=bound)
     return Replay(ing, closing, classified)
 
 
