@@ -239,3 +239,27 @@ def test_live_windows_ignore_a_copy_in_a_later_file(spark):
     run_to_end(live.start_live_windows(spark, inbox, out, f"{root}/ck", BoundedDelay(3000), 10_000))
     got = rows(read_results(spark, out).select(F.unix_millis("window_start"), "key", "count"))
     assert got == [(10000, "a", 2), (10000, "b", 1)]
+
+
+def test_split_running_sums_equal_batch_for_any_cut(spark):
+    # Key 1 is hot, keys from 100 up are a cold tail.
+    data = [(i + 1, 1 if i % 3 else 100 + i % 7, None if i % 11 == 0 else i - 15, None) for i in range(90)]
+    totals, want = {}, []
+    for seq, key, value, _ in data:
+        totals[key] = totals.get(key, 0) + (value or 0)
+        want.append((seq, key, value, totals[key]))
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    inbox, out, state, ck = f"{root}/in", f"{root}/out", f"{root}/totals", f"{root}/ck"
+    os.makedirs(inbox)
+    for i, part in enumerate([data[:30], data[30:31], data[31:70], data[70:]]):
+        staging = f"{root}/part{i}"
+        spark.createDataFrame(part, KV).coalesce(1).write.parquet(staging)
+        [name] = [n for n in os.listdir(staging) if n.endswith(".parquet")]
+        target = f"{inbox}/p{i:03d}.parquet"
+        shutil.copyfile(f"{staging}/{name}", target)
+        _clock[0] += 1
+        os.utime(target, (_clock[0], _clock[0]))
+        if i % 2 == 1:
+            run_to_end(live.start_running_sums_split(spark, inbox, out, state, ck, compact_every=2))
+    got = rows(read_results(spark, out), ["seq", "key", "value", "running_total"])
+    assert got == sorted(want)

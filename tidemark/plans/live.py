@@ -28,6 +28,7 @@ from tidemark.operators.eventtime import Rule
 from tidemark.operators.text import tokenize
 from tidemark.sources.text import stream_lines
 from tidemark.streaming import stateful
+from tidemark.streaming.carried import RunningSumBatches
 from tidemark.streaming.events import ingest_stream, stream_event_lines
 from tidemark.streaming.jobs import start_batches, start_files
 from tidemark.streaming.sinks import UpsertLog
@@ -178,6 +179,27 @@ def start_running_sums(
     )
 
 
+def start_running_sums_split(
+    spark: SparkSession,
+    values_dir: str,
+    results_dir: str,
+    totals_dir: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = 1,
+    compact_every: int = 20,
+) -> StreamingQuery:
+    """Running totals per arrival with hot keys split across tasks in each micro-batch.
+
+    Rows are appended under their batch id in ``results_dir`` (read the folder
+    for the table); per-key totals are carried in an upsert log in
+    ``totals_dir``.
+    """
+    values = stream_table(spark, values_dir, KEYED_VALUES_SCHEMA, max_files_per_trigger)
+    handler = RunningSumBatches(results_dir, totals_dir, compact_every=compact_every)
+    return start_batches(values, handler, checkpoint, output_mode="append", trigger=trigger)
+
+
 def start_count_window_avg(
     spark: SparkSession,
     values_dir: str,
