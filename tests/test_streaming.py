@@ -263,3 +263,28 @@ def test_split_running_sums_equal_batch_for_any_cut(spark):
             run_to_end(live.start_running_sums_split(spark, inbox, out, state, ck, compact_every=2))
     got = rows(read_results(spark, out), ["seq", "key", "value", "running_total"])
     assert got == sorted(want)
+
+
+def test_split_running_word_counts_equal_batch(spark):
+    text = ["the a the", "", "b the  a", "the", "c the b"]
+    data = [(i + 1, "f", i + 1, None, v) for i, v in enumerate(text)]
+    seen, want = {}, []
+    for line_id, _, _, _, v in data:
+        for pos, w in enumerate([t for t in v.split(" ") if t], start=1):
+            seen[w] = seen.get(w, 0) + 1
+            want.append((line_id, pos, w, seen[w]))
+    schema = "line_id bigint, file_name string, line_no int, arrived_at timestamp, value string"
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    inbox, out, state, ck = f"{root}/in", f"{root}/out", f"{root}/totals", f"{root}/ck"
+    os.makedirs(inbox)
+    for i, part in enumerate([data[:2], data[2:3], data[3:]]):
+        staging = f"{root}/part{i}"
+        spark.createDataFrame(part, schema).coalesce(1).write.parquet(staging)
+        [name] = [n for n in os.listdir(staging) if n.endswith(".parquet")]
+        target = f"{inbox}/p{i:03d}.parquet"
+        shutil.copyfile(f"{staging}/{name}", target)
+        _clock[0] += 1
+        os.utime(target, (_clock[0], _clock[0]))
+        run_to_end(live.start_running_word_counts_split(spark, inbox, out, state, ck, compact_every=2))
+    got = rows(read_results(spark, out), ["line_id", "pos", "word", "count"])
+    assert got == sorted(want)

@@ -28,7 +28,7 @@ from tidemark.operators.eventtime import Rule
 from tidemark.operators.text import tokenize
 from tidemark.sources.text import stream_lines
 from tidemark.streaming import stateful
-from tidemark.streaming.carried import RunningSumBatches
+from tidemark.streaming.carried import CarriedRunningTotals
 from tidemark.streaming.events import ingest_stream, stream_event_lines
 from tidemark.streaming.jobs import start_batches, start_files
 from tidemark.streaming.sinks import UpsertLog
@@ -196,7 +196,10 @@ def start_running_sums_split(
     ``totals_dir``.
     """
     values = stream_table(spark, values_dir, KEYED_VALUES_SCHEMA, max_files_per_trigger)
-    handler = RunningSumBatches(results_dir, totals_dir, compact_every=compact_every)
+    handler = CarriedRunningTotals(
+        results_dir, totals_dir, "key", ["seq"], ["seq", "key", "value"], "running_total",
+        value="value", compact_every=compact_every,
+    )
     return start_batches(values, handler, checkpoint, output_mode="append", trigger=trigger)
 
 
@@ -279,3 +282,28 @@ def start_running_word_counts(
         stateful.live_running_word_count(tokens), results_dir, checkpoint, trigger=trigger,
         settings=_partitions(state_partitions),
     )
+
+
+def start_running_word_counts_split(
+    spark: SparkSession,
+    lines_dir: str,
+    results_dir: str,
+    totals_dir: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = 1,
+    compact_every: int = 20,
+) -> StreamingQuery:
+    """Running word counts per token occurrence, frequent words split across tasks.
+
+    Rows (``line_id, pos, word, count``) are appended under their batch id in
+    ``results_dir``; per-word counts are carried in an upsert log in
+    ``totals_dir``.
+    """
+    lines = stream_table(spark, lines_dir, TEXT_LINES_SCHEMA, max_files_per_trigger)
+    tokens = tokenize(lines, "value", keep=("line_id",))
+    handler = CarriedRunningTotals(
+        results_dir, totals_dir, "word", ["line_id", "pos"], ["line_id", "pos", "word"], "count",
+        compact_every=compact_every,
+    )
+    return start_batches(tokens, handler, checkpoint, output_mode="append", trigger=trigger)

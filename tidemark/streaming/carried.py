@@ -1,8 +1,8 @@
 """Keyed running totals whose hot keys are split across tasks in every micro-batch.
 
 ``applyInPandasWithState`` hands all rows of a key in a micro-batch to one
-task.  ``RunningSumBatches`` is a ``foreachBatch`` handler that instead runs
-the batch form of the running sum on each micro-batch, which splits hot keys
+task.  ``CarriedRunningTotals`` is a ``foreachBatch`` handler that instead
+runs the batch running aggregate on each micro-batch, which splits hot keys
 into order ranges, and carries every key's total from batch to batch in an
 ``UpsertLog``:
 
@@ -19,28 +19,39 @@ micro-batches, as a keyed stream does.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.keyed import running_sum
+from tidemark.operators.scan import Running, running_aggregate
 from tidemark.streaming.sinks import BATCH_COL, UpsertLog, _partition_values
 
 
-class RunningSumBatches:
-    """``foreachBatch`` handler appending rows with their key's running total."""
+class CarriedRunningTotals:
+    """``foreachBatch`` handler appending rows with their key's running total.
+
+    ``value`` names the column to sum (nulls add nothing); without it rows are
+    counted.  ``order`` lists the columns giving arrival order within a key;
+    the first must be numeric and never decrease.  Output: ``columns`` and
+    ``output``.
+    """
 
     def __init__(
         self,
         results_dir: str,
         totals_dir: str,
-        key: str = "key",
-        value: str = "value",
-        order: str = "seq",
+        key: str,
+        order: Sequence[str],
+        columns: Sequence[str],
+        output: str,
+        value: str | None = None,
         compact_every: int = 20,
     ):
         self.results_dir = results_dir.rstrip("/")
         self.totals = UpsertLog(totals_dir, [key])
-        self.key, self.value, self.order = key, value, order
+        self.key, self.order, self.columns = key, list(order), list(columns)
+        self.output, self.value = output, value
         self.compact_every = compact_every
 
     def carry(self, spark, batch_id: int) -> DataFrame | None:
@@ -54,24 +65,30 @@ class RunningSumBatches:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.select(self.order, self.key, self.value).persist()
+        rows = batch.select(*self.columns).persist()
         try:
-            local = running_sum(rows, self.key, self.value, self.order)
+            measure = F.lit(1) if self.value is None else F.col(self.value)
+            kind = "count" if self.value is None else "sum"
+            local = running_aggregate(
+                rows,
+                [self.key],
+                [F.col(c) for c in self.order],
+                self.order[0],
+                [Running("_local", kind, measure)],
+            )
             batch_totals = rows.groupBy(self.key).agg(
-                F.coalesce(F.sum(self.value), F.lit(0)).cast("bigint").alias("_batch")
+                F.coalesce(F.sum(measure), F.lit(0)).cast("bigint").alias("_batch")
             )
             carry = self.carry(spark, batch_id)
-            if carry is not None:
-                local = local.join(carry, self.key, "left")
-                batch_totals = batch_totals.join(carry, self.key, "left")
-            else:
-                local = local.withColumn("_carry", F.lit(None).cast("bigint"))
-                batch_totals = batch_totals.withColumn("_carry", F.lit(None).cast("bigint"))
+            if carry is None:
+                carry = spark.createDataFrame([], rows.select(self.key).schema).withColumn(
+                    "_carry", F.lit(None).cast("bigint")
+                )
+            local = local.join(carry, self.key, "left")
+            batch_totals = batch_totals.join(carry, self.key, "left")
             out = local.select(
-                self.order,
-                self.key,
-                self.value,
-                (F.col("running_total") + F.coalesce(F.col("_carry"), F.lit(0))).alias("running_total"),
+                *self.columns,
+                (F.col("_local") + F.coalesce(F.col("_carry"), F.lit(0))).cast("bigint").alias(self.output),
             )
             (
                 out.withColumn(BATCH_COL, F.lit(int(batch_id)).cast("bigint"))
