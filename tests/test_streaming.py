@@ -288,3 +288,36 @@ def test_split_running_word_counts_equal_batch(spark):
         run_to_end(live.start_running_word_counts_split(spark, inbox, out, state, ck, compact_every=2))
     got = rows(read_results(spark, out), ["line_id", "pos", "word", "count"])
     assert got == sorted(want)
+
+
+def test_split_count_windows_equal_batch_for_any_cut(spark):
+    data = [(i + 1, 1, v, None) for i, v in enumerate([3, 5, 7, 4, 2])]
+    data += [(10 + i, 7 if i % 2 else 8, None if i % 5 == 0 else i * 3 - 20, None) for i in range(40)]
+    per_key, want = {}, []
+    for _, key, value, _ in sorted(data):
+        if value is None:
+            continue
+        group = per_key.setdefault(key, [0, []])
+        group[1].append(value)
+        if len(group[1]) == 2:
+            total = sum(group[1])
+            want.append((key, group[0], abs(total) // 2 * (1 if total >= 0 else -1)))
+            group[0] += 1
+            group[1] = []
+    for cuts in ([3, 10, 32], [1, 1, 43]):
+        root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        inbox, out, state, ck = f"{root}/in", f"{root}/out", f"{root}/state", f"{root}/ck"
+        os.makedirs(inbox)
+        at = 0
+        for i, n in enumerate(cuts):
+            staging = f"{root}/part{i}"
+            spark.createDataFrame(sorted(data)[at:at + n], KV).coalesce(1).write.parquet(staging)
+            at += n
+            [name] = [f for f in os.listdir(staging) if f.endswith(".parquet")]
+            target = f"{inbox}/p{i:03d}.parquet"
+            shutil.copyfile(f"{staging}/{name}", target)
+            _clock[0] += 1
+            os.utime(target, (_clock[0], _clock[0]))
+            run_to_end(live.start_count_window_avg_split(spark, inbox, out, state, ck, compact_every=2))
+        got = rows(read_results(spark, out), ["key", "group_no", "avg"])
+        assert got == sorted(want), cuts

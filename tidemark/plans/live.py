@@ -28,7 +28,7 @@ from tidemark.operators.eventtime import Rule
 from tidemark.operators.text import tokenize
 from tidemark.sources.text import stream_lines
 from tidemark.streaming import stateful
-from tidemark.streaming.carried import CarriedRunningTotals
+from tidemark.streaming.carried import CarriedCountWindows, CarriedRunningTotals
 from tidemark.streaming.events import ingest_stream, stream_event_lines
 from tidemark.streaming.jobs import start_batches, start_files
 from tidemark.streaming.sinks import UpsertLog
@@ -307,3 +307,25 @@ def start_running_word_counts_split(
         compact_every=compact_every,
     )
     return start_batches(tokens, handler, checkpoint, output_mode="append", trigger=trigger)
+
+
+def start_count_window_avg_split(
+    spark: SparkSession,
+    values_dir: str,
+    results_dir: str,
+    state_dir: str,
+    checkpoint: str,
+    size: int = 2,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = 1,
+    compact_every: int = 20,
+) -> StreamingQuery:
+    """Count-window averages with hot keys split across tasks in each micro-batch.
+
+    Averages (``key, group_no, avg``) are appended under their batch id in
+    ``results_dir``; per-key ``(seen, open_sum)`` is carried in an upsert log
+    in ``state_dir``.
+    """
+    values = stream_table(spark, values_dir, KEYED_VALUES_SCHEMA, max_files_per_trigger)
+    handler = CarriedCountWindows(results_dir, state_dir, size=size, compact_every=compact_every)
+    return start_batches(values, handler, checkpoint, output_mode="append", trigger=trigger)

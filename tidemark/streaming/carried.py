@@ -105,3 +105,90 @@ class CarriedRunningTotals:
                 self.totals.compact(spark)
         finally:
             rows.unpersist()
+
+
+class CarriedCountWindows:
+    """``foreachBatch`` handler for count-window averages with hot keys split.
+
+    The carried state per key is ``seen`` (non-null values so far) and
+    ``open_sum`` (the sum of the unfinished group).  New values take positions
+    ``seen + 1, seen + 2, ...``; position ``p`` is in group ``(p - 1) div
+    size``, and the first new group continues the carried one.  Output:
+    ``key, group_no, avg`` for every group completed in the batch.
+    """
+
+    def __init__(
+        self,
+        results_dir: str,
+        state_dir: str,
+        key: str = "key",
+        value: str = "value",
+        order: str = "seq",
+        size: int = 2,
+        compact_every: int = 20,
+    ):
+        self.results_dir = results_dir.rstrip("/")
+        self.state = UpsertLog(state_dir, [key])
+        self.key, self.value, self.order, self.size = key, value, order, int(size)
+        self.compact_every = compact_every
+
+    def carry(self, spark, batch_id: int, schema) -> DataFrame:
+        earlier = [b for b in _partition_values(self.state.log_path, BATCH_COL) if b < batch_id]
+        if earlier:
+            return self.state.latest(spark, through=batch_id - 1)
+        return spark.createDataFrame([], schema).select(
+            self.key, F.lit(0).cast("bigint").alias("seen"), F.lit(0).cast("bigint").alias("open_sum")
+        )
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        k, size = self.key, self.size
+        rows = batch.select(self.order, k, self.value).where(F.col(self.value).isNotNull()).persist()
+        try:
+            carry = self.carry(spark, batch_id, rows.select(k).schema)
+            numbered = running_aggregate(
+                rows, [k], [F.col(self.order)], self.order, [Running("_rn", "count", F.lit(1))]
+            ).join(carry, k, "left")
+            positioned = numbered.select(
+                k,
+                self.value,
+                F.coalesce(F.col("seen"), F.lit(0)).alias("seen"),
+                F.coalesce(F.col("open_sum"), F.lit(0)).alias("open_sum"),
+                (F.coalesce(F.col("seen"), F.lit(0)) + F.col("_rn")).alias("_p"),
+            )
+            groups = positioned.groupBy(
+                k, F.expr(f"(_p - 1) div {size}").alias("group_no"), "seen", "open_sum"
+            ).agg(F.count("*").alias("_n"), F.sum(self.value).alias("_total"))
+            continues = F.col("group_no") == F.expr(f"seen div {size}")
+            groups = groups.select(
+                k,
+                "group_no",
+                "seen",
+                (F.col("_n") + F.when(continues, F.expr(f"seen % {size}")).otherwise(0)).alias("n"),
+                (F.col("_total") + F.when(continues, F.col("open_sum")).otherwise(0)).alias("total"),
+                F.col("_n").alias("new"),
+            ).persist()
+            averages = groups.where(F.col("n") == size).select(
+                k, "group_no", F.expr(f"total div {size}").alias("avg")
+            )
+            (
+                averages.withColumn(BATCH_COL, F.lit(int(batch_id)).cast("bigint"))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(BATCH_COL)
+                .parquet(self.results_dir)
+            )
+            last = F.max_by(F.struct("n", "total"), "group_no")
+            state = groups.groupBy(k).agg(
+                F.first("seen").alias("seen"), F.sum("new").alias("added"), last.alias("last")
+            ).select(
+                k,
+                (F.col("seen") + F.col("added")).cast("bigint").alias("seen"),
+                F.when(F.col("last.n") < size, F.col("last.total")).otherwise(0).cast("bigint").alias("open_sum"),
+            )
+            self.state.write_batch(state, batch_id)
+            groups.unpersist()
+            if self.compact_every and batch_id % self.compact_every == self.compact_every - 1:
+                self.state.compact(spark)
+        finally:
+            rows.unpersist()
