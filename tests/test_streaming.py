@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import random
 import shutil
 import tempfile
 import time
@@ -321,3 +322,48 @@ def test_split_count_windows_equal_batch_for_any_cut(spark):
             run_to_end(live.start_count_window_avg_split(spark, inbox, out, state, ck, compact_every=2))
         got = rows(read_results(spark, out), ["key", "group_no", "avg"])
         assert got == sorted(want), cuts
+
+
+SR = "seq bigint, shard int, key string, value int, arrived_at timestamp"
+
+
+def _deliver_parts(spark, root, parts, schema):
+    inbox = f"{root}/in"
+    os.makedirs(inbox, exist_ok=True)
+    for i, part in enumerate(parts):
+        staging = f"{root}/part{i}"
+        spark.createDataFrame(part, schema).coalesce(1).write.parquet(staging)
+        [name] = [f for f in os.listdir(staging) if f.endswith(".parquet")]
+        target = f"{inbox}/p{i:03d}.parquet"
+        shutil.copyfile(f"{staging}/{name}", target)
+        _clock[0] += 1
+        os.utime(target, (_clock[0], _clock[0]))
+        yield inbox
+
+
+def test_split_buffer_releases_restored_rows_once(spark):
+    data = [(1, 0, "1", 1, None), (2, 0, "2", 2, None), (3, 0, "3", 3, None), (4, 0, "4", 4, None)]
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for inbox in _deliver_parts(spark, root, [data[:3], data[3:]], SR):
+        run_to_end(live.start_buffered_sink_split(spark, inbox, f"{root}/out", f"{root}/st", f"{root}/ck"))
+    got = rows(read_results(spark, f"{root}/out"), ["seq", "batch_no"])
+    assert got == [(1, 0), (2, 0), (3, 1), (4, 1)]
+
+
+def test_split_buffer_equals_batch_for_any_cut(spark):
+    random.seed(4)
+    data = [(i + 1, random.choice([0, 0, 0, 1, 2]), f"k{i}", i, None) for i in range(60)]
+    want, per_shard = [], {}
+    for row in data:
+        per_shard.setdefault(row[1], []).append(row)
+    for shard, rs in per_shard.items():
+        full = len(rs) - len(rs) % 3
+        for r, row in enumerate(rs[:full], start=1):
+            want.append((row[0], shard, (r - 1) // 3))
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for inbox in _deliver_parts(spark, root, [data[:7], data[7:8], data[8:40], data[40:]], SR):
+        run_to_end(live.start_buffered_sink_split(
+            spark, inbox, f"{root}/out", f"{root}/st", f"{root}/ck", threshold=3, compact_every=2
+        ))
+    got = rows(read_results(spark, f"{root}/out"), ["seq", "shard", "batch_no"])
+    assert got == sorted(want)

@@ -28,7 +28,7 @@ from tidemark.operators.eventtime import Rule
 from tidemark.operators.text import tokenize
 from tidemark.sources.text import stream_lines
 from tidemark.streaming import stateful
-from tidemark.streaming.carried import CarriedCountWindows, CarriedRunningTotals
+from tidemark.streaming.carried import CarriedBuffers, CarriedCountWindows, CarriedRunningTotals
 from tidemark.streaming.events import ingest_stream, stream_event_lines
 from tidemark.streaming.jobs import start_batches, start_files
 from tidemark.streaming.sinks import UpsertLog
@@ -329,3 +329,25 @@ def start_count_window_avg_split(
     values = stream_table(spark, values_dir, KEYED_VALUES_SCHEMA, max_files_per_trigger)
     handler = CarriedCountWindows(results_dir, state_dir, size=size, compact_every=compact_every)
     return start_batches(values, handler, checkpoint, output_mode="append", trigger=trigger)
+
+
+def start_buffered_sink_split(
+    spark: SparkSession,
+    records_dir: str,
+    results_dir: str,
+    state_dir: str,
+    checkpoint: str,
+    threshold: int = 2,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = 1,
+    compact_every: int = 20,
+) -> StreamingQuery:
+    """The buffering sink with hot shards split across tasks in each micro-batch.
+
+    Released rows (``seq, shard, key, value, batch_no``) are appended under
+    their micro-batch id in ``results_dir``; each shard's count and held rows
+    are carried in an upsert log in ``state_dir``.
+    """
+    records = stream_table(spark, records_dir, SINK_RECORDS_SCHEMA, max_files_per_trigger)
+    handler = CarriedBuffers(results_dir, state_dir, threshold, compact_every=compact_every)
+    return start_batches(records, handler, checkpoint, output_mode="append", trigger=trigger)

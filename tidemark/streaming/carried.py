@@ -24,6 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.materialize import join_by_size, materialize
 from tidemark.operators.scan import Running, running_aggregate
 from tidemark.streaming.sinks import BATCH_COL, UpsertLog, _partition_values
 
@@ -192,3 +193,81 @@ class CarriedCountWindows:
                 self.state.compact(spark)
         finally:
             rows.unpersist()
+
+
+class CarriedBuffers:
+    """``foreachBatch`` handler for the buffering sink with hot shards split.
+
+    The carried state per shard is ``seen`` (rows so far) and ``held``, the
+    rows of its unfinished group (fewer than ``threshold``, a fixed bound).
+    New rows take positions ``seen + 1, ...``; every row whose group is full
+    is released with ``batch_no = (position - 1) div threshold``, held rows
+    included.  Output: ``seq, shard, key, value, batch_no``.
+    """
+
+    def __init__(self, results_dir: str, state_dir: str, threshold: int = 2, compact_every: int = 20):
+        if threshold < 1:
+            raise ValueError("threshold must be at least 1")
+        self.results_dir = results_dir.rstrip("/")
+        self.state = UpsertLog(state_dir, ["shard"])
+        self.threshold = int(threshold)
+        self.compact_every = compact_every
+
+    def carry(self, spark, batch_id: int) -> DataFrame:
+        earlier = [b for b in _partition_values(self.state.log_path, BATCH_COL) if b < batch_id]
+        if earlier:
+            return self.state.latest(spark, through=batch_id - 1)
+        schema = (
+            "shard int, seen bigint, "
+            "held array<struct<seq:bigint,key:string,value:int,p:bigint>>"
+        )
+        return spark.createDataFrame([], schema)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        t = self.threshold
+        rows = batch.select("seq", "shard", "key", "value").persist()
+        try:
+            carry = self.carry(spark, batch_id)
+            numbered = running_aggregate(
+                rows, ["shard"], [F.col("seq")], "seq", [Running("_rn", "count", F.lit(1))]
+            ).join(carry.select("shard", "seen"), "shard", "left")
+            new = numbered.select(
+                "seq", "shard", "key", "value",
+                (F.coalesce(F.col("seen"), F.lit(0)) + F.col("_rn")).alias("p"),
+            )
+            held = carry.select("shard", F.explode("held").alias("h")).select(
+                "h.seq", "shard", "h.key", "h.value", "h.p"
+            )
+            # One row per shard with new rows: as small as the sink's parallelism.
+            totals = materialize(
+                new.groupBy("shard").agg(F.max("p").alias("seen"))
+            )
+            both = join_by_size(new.unionByName(held), totals, on="shard", how="inner")
+            full = F.col("seen") - F.pmod(F.col("seen"), F.lit(t))
+            released = both.where(F.col("p") <= full).select(
+                "seq", "shard", "key", "value", F.expr(f"(p - 1) div {t}").alias("batch_no")
+            )
+            (
+                released.withColumn(BATCH_COL, F.lit(int(batch_id)).cast("bigint"))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(BATCH_COL)
+                .parquet(self.results_dir)
+            )
+            # Held rows per shard are fewer than the threshold: a bounded list.
+            still_held = both.where(F.col("p") > full).groupBy("shard").agg(
+                F.collect_list(F.struct("seq", "key", "value", "p")).alias("held")
+            )
+            state = totals.join(still_held, "shard", "left").select(
+                "shard",
+                "seen",
+                F.coalesce(
+                    F.col("held"), F.array().cast("array<struct<seq:bigint,key:string,value:int,p:bigint>>")
+                ).alias("held"),
+            )
+            self.state.write_batch(state, batch_id)
+            if self.compact_every and batch_id % self.compact_every == self.compact_every - 1:
+                self.state.compact(spark)
+        finally:
+            rows.unpersist()
