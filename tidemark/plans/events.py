@@ -10,6 +10,7 @@ steps read the valid partition with column pruning.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,6 +44,8 @@ MARKERS = Markers(("a", "b"))
 LAG_LIMIT_MS = 3_000
 # Watermark rules are configuration; more than this many rows is an error.
 MAX_RULES = 1_000
+# Replays of different rules are independent jobs; this many are submitted at once.
+PARALLEL_REPLAYS = 4
 
 
 @dataclass(frozen=True)
@@ -325,18 +328,34 @@ def read_rules(spark: SparkSession, root: str) -> list[tuple[str, int, Rule]]:
     return rules
 
 
-def _by_rule(spark: SparkSession, root: str, per_rule) -> DataFrame:
-    ing = ingest_event_lines(spark, root)
-    parts = []
-    for name, size_ms, rule in read_rules(spark, root):
-        r = replay(spark, root, rule, size_ms, ingested=ing)
-        parts.append(per_rule(r, size_ms).select(F.lit(name).alias("rule_name"), "*"))
+def _replays(spark: SparkSession, root: str, ing: Ingested, rules) -> list[Replay]:
+    """Replay several ``(size_ms, rule)`` pairs; their independent jobs are submitted together."""
+    if len(rules) <= 1:
+        return [replay(spark, root, rule, size_ms, ingested=ing) for size_ms, rule in rules]
+    with ThreadPoolExecutor(max_workers=min(len(rules), PARALLEL_REPLAYS)) as pool:
+        futures = [pool.submit(replay, spark, root, rule, size_ms, ing) for size_ms, rule in rules]
+        return [f.result() for f in futures]
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
 
 
+def _by_rule(spark: SparkSession, root: str, per_rule) -> DataFrame:
+    ing = ingest_event_lines(spark, root)
+    rules = read_rules(spark, root)
+    replays = _replays(spark, root, ing, [(size_ms, rule) for _, size_ms, rule in rules])
+    return _union(
+        [
+            per_rule(r, size_ms).select(F.lit(name).alias("rule_name"), "*")
+            for (name, size_ms, _), r in zip(rules, replays)
+        ]
+    )
+
+
 def windows_by_rule(spark: SparkSession, root: str) -> DataFrame:
     """Closed windows of the window job under every configured watermark rule."""
     return _by_rule(
@@ -371,14 +390,13 @@ def late_rows_by_delay(spark: SparkSession, root: str) -> DataFrame:
     (more windows still open), to pick the delay of the window job.
     """
     ing = ingest_event_lines(spark, root)
-    parts = []
-    for delay in CANDIDATE_DELAYS_MS:
-        r = replay(spark, root, BoundedDelay(delay), WINDOW_MS, ingested=ing)
-        parts.append(status_counts(r.classified, []).select(F.lit(delay).cast("bigint").alias("delay_ms"), "*"))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    replays = _replays(spark, root, ing, [(WINDOW_MS, BoundedDelay(d)) for d in CANDIDATE_DELAYS_MS])
+    return _union(
+        [
+            status_counts(r.classified, []).select(F.lit(d).cast("bigint").alias("delay_ms"), "*")
+            for d, r in zip(CANDIDATE_DELAYS_MS, replays)
+        ]
+    )
 
 
 # Keys at or above this share of valid arrivals are reported as hot.
