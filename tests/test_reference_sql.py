@@ -29,8 +29,6 @@ def _sorted(tuples):
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,job,sql", JOBS, ids=[j[0] for j in JOBS])
 def test_job_equals_reference_sql(spark, data_root, folder, name, job, sql):
-    if folder == "odd" and name in ("windows_by_rule", "late_rows_by_rule"):
-        pytest.skip("covered at sf0.001; slow on the large odd tables")
     root = f"{data_root}/{folder}"
     got = job(spark, root)
     cols = got.columns
