@@ -13,6 +13,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -50,22 +51,20 @@ class LanguageModel:
             for language, n in counts[term].items():
                 row[at[language]] += n
             self.logs[i] = np.log(row) - np.log(rest[len(term) - 1 if term[0] == " " else 0] + 1.0)
-        self.memo: dict[str, np.ndarray] = {}
+        self.memo: dict[str, tuple[int, ...]] = {}
 
-    def unseen(self, word: str) -> np.ndarray:
-        """Score of a word that is not in the model."""
+    def unseen(self, word: str) -> tuple[int, ...]:
+        """Places of the longest known n-grams of a word that is not in the model."""
         if (known := self.memo.get(word)) is not None:
             return known
-        score = np.zeros(len(self.languages), dtype=np.float32)
+        found: tuple[int, ...] = ()
         for n in range(min(self.longest, len(word) + 2), 0, -1):
-            found = [self.place[g] for g in _grams(word, n) if g in self.place]
-            if found:
-                score = self.logs[found].mean(axis=0)
+            if found := tuple([self.place[g] for g in _grams(word, n) if g in self.place]):
                 break
-        if len(self.memo) > 100_000:
+        if len(self.memo) > 200_000:
             self.memo.clear()
-        self.memo[word] = score
-        return score
+        self.memo[word] = found
+        return found
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and how sure that is (0 to 1)."""
@@ -73,10 +72,11 @@ class LanguageModel:
         if not found or not self.languages:
             return UNKNOWN, 0.0
         places = [*map(self.place.get, found)]
-        known = [p for p in places if p is not None]
-        score = self.logs[known].sum(axis=0, dtype=np.float64)
-        if len(known) < len(found):
-            score += np.sum([self.unseen(w) for w, p in zip(found, places, strict=True) if p is None], axis=0)
+        score = self.logs[[p for p in places if p is not None]].sum(axis=0, dtype=np.float64)
+        if grams := [g for w, p in zip(found, places, strict=True) if p is None and (g := self.unseen(w))]:
+            # The n-grams of a word count together as one word.
+            sizes = np.fromiter(map(len, grams), dtype=np.int64, count=len(grams))
+            score += np.repeat(1 / sizes, sizes) @ self.logs[[*chain.from_iterable(grams)]]
         # Neighbouring words aren't independent evidence, hence the root.
         odds = np.exp((score - score.max()) / math.sqrt(len(found)))
         best = int(np.argmax(score))
@@ -101,12 +101,35 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from flush()
 
 
+def _count_terms(longest: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words as they are, and the n-grams of all lengths in them."""
+    schema = [("language", pa.string()), ("size", pa.int32()), ("term", pa.string()), ("n", pa.int64())]
+    counts: dict[tuple[str, int], Counter[str]] = defaultdict(Counter)
+
+    def flush():
+        for (language, size), grams in counts.items():
+            yield batch(schema, [language] * len(grams), [size] * len(grams), list(grams), list(grams.values()))
+        counts.clear()
+
+    for part in batches:
+        languages, words, numbers = (part.column(i).to_pylist() for i in range(3))
+        yield batch(schema, languages, [0] * len(words), words, numbers)
+        for size in range(1, longest + 1):
+            for language, word, n in zip(languages, words, numbers, strict=True):
+                grams = counts[language, size]
+                for gram in _grams(word, size):
+                    grams[gram] += n
+        if sum(map(len, counts.values())) > 400_000:
+            yield from flush()
+    yield from flush()
+
+
 def train_language_model(
     documents: DataFrame,
     text_column: str = "text",
     language_column: str = "lang",
     min_share: float = 1e-5,
-    longest: int = 5,
+    longest: int = 4,
 ) -> LanguageModel:
     """Fit a model on every row that has a text and a language.
 
@@ -116,18 +139,9 @@ def train_language_model(
     """
     rows = documents.select(F.col(language_column).cast("string").alias("language"), F.col(text_column)).dropna()
     words = map_batches(rows, _count_words, "language string, term string, n long").groupBy("language", "term").agg(F.sum("n").alias("n"))
-    marked = F.concat(F.lit("<"), F.col("term"), F.lit(">"))
-
-    def pieces(n: int):
-        places = F.sequence(F.lit(1), F.greatest(F.length(marked) - n + 1, F.lit(1)))
-        grams = F.transform(places, lambda i: F.concat(F.lit(" "), F.substring(marked, i, F.lit(n))))
-        whole = F.filter(grams, lambda gram: F.length(gram) == n + 1)
-        return F.transform(whole, lambda gram: F.struct(F.lit(n).alias("size"), gram.alias("term")))
-
-    whole = F.array(F.struct(F.lit(0).alias("size"), F.col("term").alias("term")))
     terms = (
-        words.select("language", "n", F.explode(F.concat(whole, *map(pieces, range(1, longest + 1)))).alias("t"))
-        .groupBy("language", "t.size", "t.term")
+        map_batches(words, partial(_count_terms, longest), "language string, size int, term string, n long")
+        .groupBy("language", "size", "term")
         .agg(F.sum("n").alias("n"))
     )
     terms = materialize(terms)
