@@ -6,21 +6,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def order_ranges(rows: DataFrame, order: str, ranges: int) -> DataFrame:
+def order_ranges(rows: DataFrame, ids: DataFrame, order: str, ranges: int) -> DataFrame:
     """Add ``range`` and ``guest``: descending ranges of about equally many rows.
 
-    ``order`` is a whole number; nulls come last.  The rows that open a range
+    ``order`` is a whole number; nulls come last.  ``ids`` holds only that column
+    of the same rows, to find the ranges without computing the others.  The rows that open a range
     also appear, with ``guest`` true, after the last row of the range before
     (those of the first range after the last one), so every row finds its
     successor, going round, inside its own range.
     """
-    cuts = rows.stat.approxQuantile(order, [i / ranges for i in range(1, ranges)], 0.1 / ranges) if ranges > 1 else []
+    cuts = ids.stat.approxQuantile(order, [i / ranges for i in range(1, ranges)], 0.1 / ranges) if ranges > 1 else []
     cuts = sorted({int(c) for c in cuts})
     above = F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut > F.col(order)) if cuts else None
     number = F.when(F.col(order).isNull(), len(cuts)).otherwise(F.array_size(above)) if cuts else F.lit(0)
-    rows = rows.withColumn("range", number.cast("int"))
+    rows, ids = (df.withColumn("range", number.cast("int")) for df in (rows, ids))
     # One row per range.
-    tops = sorted((r["range"], r["top"]) for r in rows.groupBy("range").agg(F.max(order).alias("top")).collect())
+    tops = sorted((r["range"], r["top"]) for r in ids.groupBy("range").agg(F.max(order).alias("top")).collect())
     if not tops:
         return rows.withColumn("guest", F.lit(False))
     top = F.create_map(*[F.lit(v) if v is not None else F.lit(None).cast("long") for pair in tops for v in pair])

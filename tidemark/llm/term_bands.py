@@ -11,6 +11,8 @@ densities, so that short and long documents both have some that survive.
 
 from __future__ import annotations
 
+import hashlib
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from functools import partial
@@ -103,13 +105,32 @@ def band_lexicon(documents: DataFrame, text_column: str, least: float, most: flo
     return [bytes(r["term"]) for r in band.select("term").collect()]
 
 
-def _fingerprints(lexicon, width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress the texts, which must move to where the next one is known."""
+    for part in batches:
+        packed = pa.array([zlib.compress(x.as_py(), 1) for x in part.column(0)], pa.binary())
+        yield pa.RecordBatch.from_arrays([packed, *part.columns[1:]], names=part.schema.names)
+
+
+def _fingerprints(lexicon, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     terms = lexicon.value
+    names = ("data", "edited", "n_chars", "edited_sha256", "id", "tie", "range", "guest")
     for part in batches:
-        columns = [[fingerprint(words(x.as_py()), terms) for x in part.column(i)] for i in range(width)]
-        kept = [part.column(i) for i in range(width, part.num_columns)]
-        names = part.schema.names
-        yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.binary()) for c in columns), *kept], names=names)
+        own, edited, sizes, digests = [], [], [], []
+        for data, after in zip(part.column(0), part.column(1), strict=True):
+            text = zlib.decompress(data.as_py()).decode()
+            half = len(text) // 2
+            start = zlib.decompress(after.as_py())[: 4 * half].decode(errors="ignore")[:half] if after.is_valid else ""
+            changed = (text[: len(text) - half] + start).encode()
+            own.append(fingerprint(words(text.encode()), terms))
+            edited.append(fingerprint(words(changed), terms))
+            sizes.append(len(text))
+            digests.append(hashlib.sha256(changed).hexdigest())
+        yield batch(
+            [(n, None) for n in names],
+            pa.array(own, pa.binary()), pa.array(edited, pa.binary()), pa.array(sizes, pa.int64()), pa.array(digests, pa.string()),
+            *part.columns[2:],
+        )
 
 
 def _likeness(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,36 +169,19 @@ def edit_fingerprints(
     spark = documents.sparkSession
     lexicon = {w: term_hash(w) for w in band_lexicon(documents, text_column, least, most)}
     shared = spark.sparkContext.broadcast(lexicon)
-    rows = documents.select(
-        documents[id_column].alias("id"), F.coalesce(documents[text_column], F.lit("")).alias("text")
-    )
-    half = F.floor(F.length("text") / 2).cast("int")
-    edited = F.concat(
-        F.left("text", F.length("text") - half), F.left(F.coalesce("next", F.lit("")), half)
-    )
-    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    texts = (
-        order_ranges(rows, "id", ranges)
-        .withColumn("tie", F.xxhash64("text"))
-        .withColumn("next", following("text", "id", "tie"))
-        .withColumn("edited", edited)
-        .select(
-            F.col("text").cast("binary").alias("data"),
-            F.col("edited").cast("binary").alias("edited"),
-            "id",
-            "tie",
-            "range",
-            "guest",
-            F.length("text").cast("long").alias("n_chars"),
-            F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-        )
-    )
     kind = type_of(documents, id_column)
+    rows = map_batches(
+        documents.select(utf8(text_column).alias("data"), documents[id_column].alias("id"), F.xxhash64(text_column).alias("tie")),
+        _pack,
+        f"data binary, id {kind}, tie long",
+    )
+    ranges = order_ranges(rows, documents.select(documents[id_column].alias("id")), "id", int(spark.conf.get("spark.sql.shuffle.partitions")))
+    texts = ranges.withColumn("after", following("data", "id", "tie")).select("data", "after", "id", "tie", "range", "guest")
     prints = materialize(
         map_batches(
             texts,
-            partial(_fingerprints, shared, 2),
-            f"data binary, edited binary, id {kind}, tie long, range int, guest boolean, n_chars long, edited_sha256 string",
+            partial(_fingerprints, shared),
+            f"data binary, edited binary, n_chars long, edited_sha256 string, id {kind}, tie long, range int, guest boolean",
         )
     )
     compared = map_batches(

@@ -164,12 +164,15 @@ def train_toxicity_model(
     max_terms: int = 2_000,
     examples_per_label: int = 3_000,
     min_association: float = 30.0,
+    min_share: float = 0.01,
     neighbours: int = 15,
 ) -> ToxicityModel:
     """Choose terms from all labelled rows and index a bounded number of examples.
 
     Rows without a label are ignored.  At most ``max_terms`` terms whose
-    log-likelihood ratio with the label reaches ``min_association`` are used, and
+    log-likelihood ratio with the label reaches ``min_association`` and that stand
+    in ``min_share`` of a label's documents are used (rarer ones often only mark
+    copies of one document), and
     ``examples_per_label`` documents with such terms, chosen by a hash of their
     id and text.  Without any labelled row every text scores 0.
     """
@@ -193,7 +196,8 @@ def train_toxicity_model(
     ratio = 2 * (
         part(toxic, n * p) + part(n - toxic, n * (1 - p)) + part(rest_toxic, rest * p) + part(rest - rest_toxic, rest * (1 - p))
     )
-    chosen = counts.withColumn("ratio", ratio).where(F.col("ratio") >= min_association).orderBy(F.desc("ratio"), "term").limit(max_terms)
+    common = (toxic >= min_share * all_toxic) & (toxic > 1) | (n - toxic >= min_share * (all_n - all_toxic)) & (n - toxic > 1)
+    chosen = counts.where(common).withColumn("ratio", ratio).where(F.col("ratio") >= min_association).orderBy(F.desc("ratio"), "term").limit(max_terms)
     vectoriser = Vectoriser({bytes(r["term"]): math.log(1 + all_n / r["n"]) for r in chosen.collect()})
     shared = labelled.sparkSession.sparkContext.broadcast(vectoriser)
     vectors = materialize(
