@@ -102,9 +102,7 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 
 def toxicity_model(spark: SparkSession, root: str, documents: DataFrame) -> toxicity.ToxicityModel:
     """Trained on the labelled ones of ``documents``, a fifth of them held out."""
-    labels = read_table(spark, root, "labels").select("doc_id", "toxic").where("toxic is not null")
-    texts = documents.where(_remainder(5) != 0).select("doc_id", "text")
-    return toxicity.train_toxicity_model(texts.join(labels, "doc_id"))
+    return toxicity.train_toxicity_model(documents.where(_remainder(5) != 0), read_table(spark, root, "labels"))
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:

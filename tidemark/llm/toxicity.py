@@ -157,27 +157,38 @@ def _vectors(shared, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def train_toxicity_model(
-    labelled: DataFrame,
+    documents: DataFrame,
+    labels: DataFrame,
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "toxic",
+    max_labels: int = 30_000,
     max_terms: int = 2_000,
     examples_per_label: int = 3_000,
     min_association: float = 30.0,
     min_share: float = 0.01,
     neighbours: int = 15,
 ) -> ToxicityModel:
-    """Choose terms from all labelled rows and index a bounded number of examples.
-
-    Rows without a label are ignored.  At most ``max_terms`` terms whose
-    log-likelihood ratio with the label reaches ``min_association`` and that stand
-    in ``min_share`` of a label's documents are used (rarer ones often only mark
-    copies of one document), and
-    ``examples_per_label`` documents with such terms, chosen by a hash of their
-    id and text.  Without any labelled row every text scores 0.
+    """Choose terms from labelled documents and index a bounded number of examples.
+
+    ``labels`` holds ids and labels (above 0: toxic); null ids and labels are
+    ignored.  The model is fitted on at most ``max_labels`` of them, chosen by a
+    hash of the id, so the labels reach every task without moving any text.
+    Terms count if toxic documents have them more often than others, with a
+    log-likelihood ratio of at least ``min_association``, and ``min_share`` of
+    toxic documents have them (rarer ones often only mark copies of one
+    document); the best ``max_terms`` are used.  The index holds up to
+    ``examples_per_label`` documents with such terms.  Without any labelled
+    document every text scores 0.
     """
-    rows = labelled.where(F.col(label_column).isNotNull()).select(
-        labelled[id_column].alias("id"), (F.col(label_column) > 0).cast("int").alias("label"), utf8(text_column).alias("data")
+    chosen_labels = (
+        labels.select(F.col(id_column).alias("labelled"), F.col(label_column).alias("label"))
+        .dropna()
+        .orderBy(F.xxhash64("labelled"), "labelled", "label")
+        .limit(max_labels)
+    )
+    rows = documents.join(F.broadcast(chosen_labels), documents[id_column] == F.col("labelled")).select(
+        documents[id_column].alias("id"), (F.col("label") > 0).cast("int").alias("label"), utf8(text_column).alias("data")
     )
     all_n, all_toxic = rows.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
     if not all_n:
@@ -196,15 +207,15 @@ def train_toxicity_model(
     ratio = 2 * (
         part(toxic, n * p) + part(n - toxic, n * (1 - p)) + part(rest_toxic, rest * p) + part(rest - rest_toxic, rest * (1 - p))
     )
-    common = (toxic >= min_share * all_toxic) & (toxic > 1) | (n - toxic >= min_share * (all_n - all_toxic)) & (n - toxic > 1)
+    common = (toxic > n * p) & (toxic >= max(2, min_share * all_toxic))
     chosen = counts.where(common).withColumn("ratio", ratio).where(F.col("ratio") >= min_association).orderBy(F.desc("ratio"), "term").limit(max_terms)
     vectoriser = Vectoriser({bytes(r["term"]): math.log(1 + all_n / r["n"]) for r in chosen.collect()})
-    shared = labelled.sparkSession.sparkContext.broadcast(vectoriser)
+    shared = documents.sparkSession.sparkContext.broadcast(vectoriser)
     vectors = materialize(
         map_batches(
             rows,
             partial(_vectors, shared),
-            f"id {type_of(labelled, id_column)}, label int, places array<long>, weights array<double>",
+            f"id {type_of(documents, id_column)}, label int, places array<long>, weights array<double>",
         )
     )
     size = {r["label"]: (r["n"], r["some"]) for r in vectors.groupBy("label").agg(
