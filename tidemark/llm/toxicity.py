@@ -235,7 +235,7 @@ def train_toxicity_model(
         ExampleIndex([(np.array(r["places"]), np.array(r["weights"])) for r in kept], len(vectoriser.terms)),
         [r["id"] for r in kept],
         np.array([r["label"] == 1 for r in kept], dtype=bool),
-        tuple(v / max(votes) for v in votes),
+        tuple(v / (max(votes) or 1.0) for v in votes),
         (without.get(1, 0) + overall) / (sum(without.values()) + 1),
         overall,
         neighbours,
