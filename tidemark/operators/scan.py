@@ -168,9 +168,10 @@ def running_aggregate(
 
 
 def hot_keys(df: DataFrame, key: str, min_share: float) -> list:
-    """Candidate keys holding at least ``min_share`` of the rows (at most ``1 / min_share``)."""
-    found = df.select(key).stat.freqItems([key], support=min_share).first()
-    return [k for k in (found[0] or []) if k is not None]
+    """Keys holding at least ``min_share`` of the rows; there are at most ``1 / min_share``."""
+    least = max(1.0, df.count() * min_share)
+    found = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_rows")).where(F.col("_rows") >= least)
+    return [r[0] for r in found.select(key).collect()]
 
 
 def _range_split(

@@ -10,34 +10,36 @@ from pyspark.sql import SparkSession
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
+# Folders made for local sessions without the setting, by application.
+_local_roots: dict[str, str] = {}
+
+
 def shared_root(spark: SparkSession) -> str:
     """Return the cluster's shared checkpoint folder, as named by ``spark.checkpoint.dir``.
 
     Staged tables, stream checkpoints and default result folders live below it,
     so they survive the loss of an executor.  When the setting is unset on a
-    local master (tests, a laptop), a fresh folder is made and registered; on a
-    cluster an unset setting is an error, because a machine-local folder would
-    not be visible to the other executors.
+    local master (tests, a laptop), a fresh folder is made once per application;
+    on a cluster an unset setting is an error, because a machine-local folder
+    would not be visible to the other executors.
     """
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    context = spark.sparkContext
+    if not context.master.startswith("local"):
         raise RuntimeError(
             f"{CHECKPOINT_DIR_KEY} is not set; point it at a folder shared by all executors"
         )
-    root = tempfile.mkdtemp(prefix="tidemark-")
-    spark.conf.set(CHECKPOINT_DIR_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    if context.applicationId not in _local_roots:
+        _local_roots[context.applicationId] = tempfile.mkdtemp(prefix="tidemark-")
+    return _local_roots[context.applicationId]
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make sure ``DataFrame.checkpoint()`` has a reliable folder to write to."""
-    root = shared_root(spark)
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        spark.sparkContext.setCheckpointDir(shared_root(spark))
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:

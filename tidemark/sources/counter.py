@@ -26,7 +26,7 @@ def _check(shards: int, rows_per_batch: int) -> None:
 def _numbered(df: DataFrame, shards: int, resume: DataFrame | None) -> DataFrame:
     out = df.select(
         F.pmod(F.col("value"), F.lit(shards)).cast("int").alias("shard"),
-        F.floor(F.col("value") / F.lit(shards)).cast("bigint").alias("offset"),
+        F.expr(f"value div {int(shards)}").alias("offset"),
     )
     if resume is None:
         return out

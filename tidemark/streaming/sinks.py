@@ -74,8 +74,17 @@ class UpsertLog:
             .parquet(self.log_path)
         )
 
+    def _snapshots(self) -> list[int]:
+        """Batches up to which a finished snapshot exists; interrupted ones don't count."""
+        from pyarrow import fs
+
+        found = _partition_values(self.snapshot_path, THROUGH_COL)
+        filesystem, base = _filesystem(self.snapshot_path)
+        marks = [f"{base}/{THROUGH_COL}={through}/_SUCCESS" for through in found]
+        return [n for n, mark in zip(found, marks, strict=True) if filesystem.get_file_info(mark).type == fs.FileType.File]
+
     def _revisions(self, spark: SparkSession, through: int | None = None) -> DataFrame:
-        snapshots = _partition_values(self.snapshot_path, THROUGH_COL)
+        snapshots = self._snapshots()
         if through is not None:
             snapshots = [s for s in snapshots if s <= through]
         log = spark.read.parquet(self.log_path)
@@ -104,8 +113,9 @@ class UpsertLog:
         if not batches:
             return None
         through = batches[-1]
-        if through in _partition_values(self.snapshot_path, THROUGH_COL):
+        if through in self._snapshots():
             return through
         table = self.latest(spark, through)
-        table.write.parquet(f"{self.snapshot_path}/{THROUGH_COL}={through}")
+        # Overwrites what an interrupted attempt at the same snapshot left.
+        table.write.mode("overwrite").parquet(f"{self.snapshot_path}/{THROUGH_COL}={through}")
         return through
