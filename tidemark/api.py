@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.events import parse_event_line
+from tidemark.functions.time import ms_timestamp, window_end
 from tidemark.operators import buffering, eventtime, keyed
 from tidemark.operators.eventtime import BoundedDelay, Markers, Rule
 from tidemark.operators.text import tokenize as _tokenize
@@ -60,7 +61,7 @@ def parse_events(df: DataFrame, col: str = "value", keep: Sequence[str] = ("seq"
     """Valid ``"<ms> <key>"`` lines as ``*keep, event_ms, event_time, key``; invalid ones dropped."""
     p = parse_event_line(F.col(col))
     return df.where(p.valid).select(
-        *keep, p.event_ms.alias("event_ms"), F.timestamp_millis(p.event_ms).alias("event_time"), p.key.alias("key")
+        *keep, p.event_ms.alias("event_ms"), ms_timestamp(p.event_ms).alias("event_time"), p.key.alias("key")
     )
 
 
@@ -147,8 +148,8 @@ def tumbling_sum(
             .agg(measure.alias("total"))
         )
     return grouped.select(
-        F.timestamp_millis("window_start_ms").alias("window_start"),
-        F.timestamp_millis(F.col("window_start_ms") + F.lit(size_ms)).alias("window_end"),
+        ms_timestamp(F.col("window_start_ms")).alias("window_start"),
+        window_end(F.col("window_start_ms"), size_ms).alias("window_end"),
         "key",
         "total",
     )

@@ -17,9 +17,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Largest magnitude of milliseconds that Spark's microsecond timestamps can hold.
-MAX_TIMESTAMP_MS = (2**63 - 1) // 1000
-
 TIME_FIELD = r"^-?[0-9]+\z"
 
 
@@ -35,9 +32,8 @@ class EventLine:
 def parse_event_line(value: Column) -> EventLine:
     """Parse a raw event line into validity, event milliseconds and key.
 
-    ``event_ms`` and ``key`` are null when the line is invalid.  Times outside
-    the range of Spark timestamps are treated as invalid too, since they cannot
-    be represented as an event time.
+    ``event_ms`` and ``key`` are null when the line is invalid.  Every 64-bit
+    time is valid, also one beyond the range of timestamps.
     """
     head = F.substring_index(value, " ", 1)
     rest = value.substr(F.length(head) + 2, F.length(value) + 1)
@@ -47,7 +43,6 @@ def parse_event_line(value: Column) -> EventLine:
         & (F.instr(value, " ") > 0)
         & head.rlike(TIME_FIELD)
         & ms.isNotNull()
-        & ms.between(-MAX_TIMESTAMP_MS, MAX_TIMESTAMP_MS)
         & (F.rtrim(rest) != "")
     )
     return EventLine(

@@ -31,16 +31,21 @@ aggregation with map-side combining reduces the arrivals to one row per
 window start, and the suffix minimum runs over that small table (spread over
 ranges by ``running_aggregate`` when it is large).  Rows then join the
 per-window result, broadcast when its row count allows.
+
+**Many rules at once.**  ``with_rules`` repeats each arrival per configured
+rule; the same two passes then run for all rules together, grouped by the
+rule's name, however many rules there are.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.time import window_start_ms
+from tidemark.functions.time import MIN_MS, window_start_ms
 from tidemark.operators.materialize import join_by_size, materialize
 from tidemark.operators.scan import Running, running_aggregate
 
@@ -48,10 +53,15 @@ EMITTED = "emitted"
 LATE = "late"
 PENDING = "pending"
 
-# Window tables up to this many rows take the suffix minimum in one task.
+# Summary tables (one row per window or delay) up to this many rows are scanned in one task.
 SINGLE_TASK_WINDOWS = 1_000_000
 
 
+def summary_ranges(rows: int) -> int:
+    """In how many ranges a summary table of ``rows`` rows is scanned."""
+    return max(1, -(-rows // SINGLE_TASK_WINDOWS))
+
+
 @dataclass(frozen=True)
 class BoundedDelay:
     """Watermark = max(initial, largest event time so far) - delay - 1 ms."""
@@ -70,7 +80,28 @@ class Markers:
         object.__setattr__(self, "keys", tuple(keys))
 
 
-Rule = BoundedDelay | Markers
+@dataclass(frozen=True)
+class ConfiguredRule:
+    """The rule each row carries in its own columns (see ``with_rules``).
+
+    ``markers`` not null makes it a marker rule, else it is a bounded delay
+    (null: none) whose maximum may start at ``initial_max_ms``.
+    """
+
+
+Rule = BoundedDelay | Markers | ConfiguredRule
+RULE_NAME = "rule_name"
+
+
+def with_rules(events: DataFrame, rules: DataFrame) -> DataFrame:
+    """Every arrival once per row of ``rules``, with that row's columns added.
+
+    ``rules`` (``rule_name, window_ms, delay_ms, initial_max_ms, markers``) is
+    configuration: it travels to the tasks as one array value.
+    """
+    settings = F.struct(RULE_NAME, "window_ms", "delay_ms", "initial_max_ms", "markers")
+    listed = rules.agg(F.collect_list(settings).alias("rules")).scalar()
+    return events.withColumn("_rules", listed).select(*events.columns, F.inline("_rules"))
 
 
 def tumbling_counts(events: DataFrame, size_ms: int) -> DataFrame:
@@ -82,21 +113,52 @@ def tumbling_counts(events: DataFrame, size_ms: int) -> DataFrame:
     return events.groupBy(start.alias("window_start_ms"), "key").agg(F.count("*").alias("count"))
 
 
-def _closes_upto(rule: Rule, size_ms: int) -> Column:
+def _size(size_ms: int | Column) -> Column:
+    return size_ms if isinstance(size_ms, Column) else F.lit(size_ms)
+
+
+def _window_before(start: Column, size: Column) -> Column:
+    """Start of the window before one, null before the first 64-bit time."""
+    return F.when(start > MIN_MS, F.coalesce(F.try_subtract(start, size), F.lit(MIN_MS)))
+
+
+def _closes_upto(rule: Rule, size: Column) -> Column:
     """Start of the last window an arrival closes, null when it closes nothing."""
-    ms = F.col("event_ms")
+    ms, key = F.col("event_ms"), F.col("key")
+
+    def delayed(delay: Column) -> Column:
+        return _window_before(window_start_ms(F.try_subtract(ms, delay), size), size)
+
+    def marked(is_marker: Column) -> Column:
+        own = window_start_ms(ms, size)
+        is_last_ms = F.pmod(ms, size) == size - 1
+        return F.when(is_marker, F.when(is_last_ms, own).otherwise(_window_before(own, size)))
+
     if isinstance(rule, BoundedDelay):
-        reach = ms - F.lit(rule.delay_ms)
-    else:
-        reach = F.when(F.col("key").isin(list(rule.keys)), ms + F.lit(1))
-    return window_start_ms(reach, size_ms) - F.lit(size_ms)
+        return delayed(F.lit(rule.delay_ms))
+    if isinstance(rule, Markers):
+        return marked(key.isin(list(rule.keys)))
+    by_marker = marked(F.array_contains("markers", key))
+    by_delay = delayed(F.coalesce("delay_ms", F.lit(0)))
+    return F.when(F.col("markers").isNotNull(), by_marker).otherwise(by_delay)
+
+
+def _closed_from_start(rule: Rule, start: Column, size: Column) -> Column:
+    """Whether the initial watermark already reaches the end of a window."""
+    if isinstance(rule, BoundedDelay) and rule.initial_max_ms is not None:
+        return start <= F.lit(rule.initial_max_ms - rule.delay_ms) - size
+    if isinstance(rule, ConfiguredRule):
+        reach = F.col("initial_max_ms") - F.coalesce("delay_ms", F.lit(0)) - size
+        return F.col("markers").isNull() & F.coalesce(start <= reach, F.lit(False))
+    return F.lit(False)
 
 
 def watermark_ms(events: DataFrame, rule: Rule) -> DataFrame:
     """The watermark after every arrival, as column ``watermark_ms``.
 
     Runs a distributed running maximum in ``seq`` order.  For markers it is
-    null before the first marker.
+    null before the first marker.  It never falls below the smallest 64-bit
+    number.
     """
     if isinstance(rule, BoundedDelay):
         value = F.col("event_ms")
@@ -109,7 +171,7 @@ def watermark_ms(events: DataFrame, rule: Rule) -> DataFrame:
         top = F.col("_max_ms")
         if rule.initial_max_ms is not None:
             top = F.greatest(top, F.lit(rule.initial_max_ms))
-        wm = top - F.lit(rule.delay_ms + 1)
+        wm = F.coalesce(F.try_subtract(top, F.lit(rule.delay_ms + 1)), F.lit(MIN_MS))
     else:
         wm = F.col("_max_ms")
     return scanned.withColumn("watermark_ms", wm).drop("_max_ms")
@@ -124,10 +186,14 @@ def window_closing(events: DataFrame, rule: Rule, size_ms: int) -> DataFrame:
     return window_closing_bounded(events, rule, size_ms)[0]
 
 
-def window_closing_bounded(events: DataFrame, rule: Rule, size_ms: int) -> tuple[DataFrame, int]:
+def window_closing_bounded(
+    events: DataFrame, rule: Rule, size_ms: int | Column, by: Sequence[str] = ()
+) -> tuple[DataFrame, int]:
     """``window_closing`` and an upper bound of its row count (windows and closer starts).
 
-    Columns: ``window_start_ms, close_seq, closed_from_start``.  ``close_seq``
+    Columns: ``*by, window_start_ms, close_seq, closed_from_start``; ``by``
+    names the rule of each row when there are several.  Copies of an arrival
+    may still be among the events: they change nothing here.  ``close_seq``
     is null when nothing closed the window or when it was closed before the
     first arrival (``closed_from_start``, only for a bounded delay whose
     maximum starts at ``initial_max_ms``).  Only fixed-width aggregates are
@@ -136,47 +202,48 @@ def window_closing_bounded(events: DataFrame, rule: Rule, size_ms: int) -> tuple
     shared checkpoint folder, so using the result recomputes only a window
     over that small table.
     """
+    size = _size(size_ms)
+    own = window_start_ms(F.col("event_ms"), size)
     entries = events.select(
+        *by,
         F.inline(
             F.array(
                 F.struct(
-                    window_start_ms(F.col("event_ms"), size_ms).alias("start"),
+                    own.alias("start"),
                     F.lit(True).alias("has_data"),
+                    _closed_from_start(rule, own, size).alias("closed_from_start"),
                     F.lit(None).cast("bigint").alias("seq"),
                 ),
                 F.struct(
-                    _closes_upto(rule, size_ms).alias("start"),
+                    _closes_upto(rule, size).alias("start"),
                     F.lit(False).alias("has_data"),
+                    F.lit(False).alias("closed_from_start"),
                     F.col("seq").alias("seq"),
                 ),
             )
-        )
+        ),
     ).where(F.col("start").isNotNull())
     per_start = materialize(
-        entries.groupBy("start").agg(
-            F.max("has_data").alias("has_data"), F.min("seq").alias("closer_seq")
+        entries.groupBy(*by, "start").agg(
+            F.max("has_data").alias("has_data"),
+            F.max("closed_from_start").alias("closed_from_start"),
+            F.min("seq").alias("closer_seq"),
         )
     )
     n = per_start.count()
-    ranges = 1 if n <= SINGLE_TASK_WINDOWS else -(-n // SINGLE_TASK_WINDOWS)
     suffix = running_aggregate(
         per_start,
-        [],
+        by,
         [F.col("start").desc()],
-        -F.col("start"),
+        -F.col("start").cast("double"),
         [Running("first_closer", "min", F.col("closer_seq"))],
-        ranges=ranges,
+        ranges=summary_ranges(n),
     )
-    closed_from_start = F.lit(False)
-    if isinstance(rule, BoundedDelay) and rule.initial_max_ms is not None:
-        # Closed before any arrival: initial watermark >= end - 1 ms.
-        closed_from_start = F.col("start") + F.lit(size_ms) <= F.lit(
-            rule.initial_max_ms - rule.delay_ms
-        )
     closing = suffix.where(F.col("has_data")).select(
+        *by,
         F.col("start").alias("window_start_ms"),
-        F.when(~closed_from_start, F.col("first_closer")).alias("close_seq"),
-        closed_from_start.alias("closed_from_start"),
+        F.when(~F.col("closed_from_start"), F.col("first_closer")).alias("close_seq"),
+        "closed_from_start",
     )
     return closing, n
 
@@ -191,7 +258,8 @@ def closer_details(events: DataFrame, closing: DataFrame) -> DataFrame:
     seqs = materialize(
         closing.where(F.col("close_seq").isNotNull()).select(F.col("close_seq").alias("seq")).distinct()
     )
-    found = join_by_size(events.select("seq", "event_ms", "key"), seqs, on="seq", how="inner")
+    # Copies of an arrival may be among the events.
+    found = join_by_size(events.select("seq", "event_ms", "key"), seqs, on="seq", how="inner").distinct()
     return closing.join(
         found.select(
             F.col("seq").alias("close_seq"),
@@ -204,7 +272,11 @@ def closer_details(events: DataFrame, closing: DataFrame) -> DataFrame:
 
 
 def classify_arrivals(
-    events: DataFrame, closing: DataFrame, size_ms: int, closing_rows: int | None = None
+    events: DataFrame,
+    closing: DataFrame,
+    size_ms: int | Column,
+    closing_rows: int | None = None,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``window_start_ms``, ``status`` and ``close_seq`` to every arrival.
 
@@ -219,8 +291,8 @@ def classify_arrivals(
     )
     joined = join_by_size(
         with_window,
-        closing.select("window_start_ms", "close_seq", "closed_from_start"),
-        on="window_start_ms",
+        closing.select(*by, "window_start_ms", "close_seq", "closed_from_start"),
+        on=[*by, "window_start_ms"],
         how="left",
         small_rows=closing_rows,
     )
@@ -233,14 +305,14 @@ def classify_arrivals(
     return joined.withColumn("status", status).drop("closed_from_start")
 
 
-def window_counts(classified: DataFrame, statuses: tuple[str, ...]) -> DataFrame:
-    """Arrivals per window and key among the given statuses.
+def window_counts(classified: DataFrame, statuses: tuple[str, ...], by: Sequence[str] = ()) -> DataFrame:
+    """Arrivals per window and key (and ``by``) among the given statuses.
 
-    Columns: ``window_start_ms, key, count``.
+    Columns: ``*by, window_start_ms, key, count``.
     """
     return (
         classified.where(F.col("status").isin(list(statuses)))
-        .groupBy("window_start_ms", "key")
+        .groupBy(*by, "window_start_ms", "key")
         .agg(F.count("*").alias("count"))
     )
 

@@ -2,24 +2,27 @@
 
 The reference settings are 10 s tumbling windows, a 3 s bounded delay, a
 bounded delay whose running maximum starts at time 0, and marker keys ``a``
-and ``b``.  Every replay job first ingests the lines once: copies of an
-arrival are dropped, lines are validated, and the result is written as one
-table partitioned by validity (``valid=false`` is the quarantine).  Later
-steps read the valid partition with column pruning.
+and ``b``.  A replay reads the lines twice: once to find the arrival that
+closes each window, which copies of an arrival cannot change, and once to
+compare the distinct arrivals with that small table.  Only jobs that scan
+arrivals in order write them to a table first.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.time import epoch_ms, hour_start, utc_date
+from tidemark.functions.time import epoch_ms, hour_start, ms_timestamp, utc_date, window_end
 from tidemark.operators.eventtime import (
+    EMITTED,
     LATE,
+    PENDING,
+    RULE_NAME,
     BoundedDelay,
+    ConfiguredRule,
     Markers,
     Rule,
     classify_arrivals,
@@ -29,12 +32,16 @@ from tidemark.operators.eventtime import (
     watermark_ms,
     window_closing_bounded,
     window_counts,
+    with_rules,
 )
-from tidemark.operators.events import parse_arrivals, valid_events
+from tidemark.operators.events import rejected_lines, valid_events, valid_lines
+from tidemark.operators.lateness import closed_window_totals, delays_for_late_share
+from tidemark.operators.materialize import materialize
 from tidemark.operators.sketches import frequent_items
 from tidemark.session import results_dir, scratch_dir
 from tidemark.sources.results import read_results, write_results
 from tidemark.sources.tables import read_table
+from tidemark.streaming.sinks import UpsertLog
 
 WINDOW_MS = 10_000
 DELAY_MS = 3_000
@@ -42,56 +49,30 @@ BOUNDED = BoundedDelay(DELAY_MS)
 SEEDED = BoundedDelay(DELAY_MS, initial_max_ms=0)
 MARKERS = Markers(("a", "b"))
 LAG_LIMIT_MS = 3_000
-# Watermark rules are configuration; more than this many rows is an error.
-MAX_RULES = 1_000
-# Replays of different rules are independent jobs; this many are submitted at once.
-PARALLEL_REPLAYS = 4
+# Shares of late arrivals, per thousand, for which a delay is looked up.
+LATE_LIMITS_PER_MILLE = (0, 1, 10, 20)
 
 
-@dataclass(frozen=True)
-class Ingested:
-    """The staged event lines: valid arrivals and the quarantine of invalid ones."""
-
-    valid: DataFrame
-    rejects: DataFrame
-    path: str
+def _lines(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "event_lines")
 
 
-def ingest_event_lines(spark: SparkSession, root: str, out: str | None = None) -> Ingested:
-    """Drop redelivered copies, validate and parse, and write both outcomes.
-
-    One pass writes a table partitioned by ``valid``; ``valid=false`` holds
-    the invalid lines exactly as received.
-    """
-    path = out or scratch_dir(spark, "event-ingest")
-    parsed = parse_arrivals(read_table(spark, root, "event_lines"))
-    write_results(
-        parsed.select(
-            "seq", "file_name", "line_no", "arrived_at", "value", "event_ms", "key", "valid"
-        ),
-        path,
-        partition_by=["valid"],
-    )
-    staged = read_results(spark, path)
-    # Partition values read back as strings; the filter prunes to one folder.
-    is_valid = F.col("valid") == F.lit("true")
-    return Ingested(
-        valid=staged.where(is_valid).select("seq", "event_ms", "key", "arrived_at"),
-        rejects=staged.where(~is_valid).select(
-            "seq", "file_name", "line_no", "value", "arrived_at"
-        ),
-        path=path,
-    )
+def _staged_events(spark: SparkSession, root: str) -> DataFrame:
+    """The valid arrivals written to a table, for jobs that read them several times."""
+    path = scratch_dir(spark, "events")
+    valid_events(_lines(spark, root)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
-def _ts(ms_col: str | Column) -> Column:
-    return F.timestamp_millis(F.col(ms_col) if isinstance(ms_col, str) else ms_col)
+def _ts(ms_col: str) -> Column:
+    return ms_timestamp(F.col(ms_col))
 
 
-def _windows(counts: DataFrame, size_ms: int) -> DataFrame:
+def _windows(counts: DataFrame, size_ms: int | Column = WINDOW_MS, by: tuple[str, ...] = ()) -> DataFrame:
     return counts.select(
+        *by,
         _ts("window_start_ms").alias("window_start"),
-        _ts(F.col("window_start_ms") + F.lit(size_ms)).alias("window_end"),
+        window_end(F.col("window_start_ms"), size_ms).alias("window_end"),
         "key",
         "count",
     )
@@ -99,29 +80,28 @@ def _windows(counts: DataFrame, size_ms: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class Replay:
-    ingested: Ingested
+    """The closing arrival of each window and every arrival's class under a rule."""
+
     closing: DataFrame
     classified: DataFrame
 
 
-def replay(spark: SparkSession, root: str, rule: Rule, size_ms: int = WINDOW_MS,
-           ingested: Ingested | None = None) -> Replay:
-    """Ingest (unless given) and replay ``rule``: window closers and arrival classes."""
-    ing = ingested or ingest_event_lines(spark, root)
-    closing, bound = window_closing_bounded(ing.valid, rule, size_ms)
-    classified = classify_arrivals(ing.valid, closing, size_ms, closing_rows=bound)
-    return Replay(ing, closing, classified)
+def replay(spark: SparkSession, root: str, rule: Rule, size_ms: int = WINDOW_MS) -> Replay:
+    """Replay ``rule`` over the event lines."""
+    lines = _lines(spark, root)
+    closing, bound = window_closing_bounded(valid_lines(lines), rule, size_ms)
+    events = valid_events(lines, first=("arrived_at",))
+    return Replay(closing, classify_arrivals(events, closing, size_ms, closing_rows=bound))
 
 
-def _delivered(spark: SparkSession, name: str, df: DataFrame, partition_by=None) -> DataFrame:
-    path = results_dir(spark, name)
-    write_results(df, path, partition_by=partition_by)
+def _delivered(spark: SparkSession, root: str, name: str, df: DataFrame) -> DataFrame:
+    path = results_dir(spark, name, root)
+    write_results(df, path)
     return read_results(spark, path)
 
 
-def _closed_windows(spark: SparkSession, root: str, rule: Rule, name: str) -> DataFrame:
-    r = replay(spark, root, rule)
-    return _delivered(spark, name, _windows(window_counts(r.classified, ("emitted",)), WINDOW_MS))
+def _closed_windows(spark: SparkSession, root: str, rule: Rule) -> DataFrame:
+    return _windows(window_counts(replay(spark, root, rule).classified, (EMITTED,)))
 
 
 def _late_rows(spark: SparkSession, root: str, rule: Rule) -> DataFrame:
@@ -137,12 +117,12 @@ def _late_rows(spark: SparkSession, root: str, rule: Rule) -> DataFrame:
 
 def _pending_windows(spark: SparkSession, root: str, rule: Rule) -> DataFrame:
     r = replay(spark, root, rule)
-    return _windows(window_counts(r.classified, ("pending",)), WINDOW_MS)
+    return _windows(window_counts(r.classified, (PENDING,)))
 
 
 def _flushed_windows(spark: SparkSession, root: str, rule: Rule) -> DataFrame:
     r = replay(spark, root, rule)
-    return _windows(window_counts(r.classified, ("emitted", "pending")), WINDOW_MS)
+    return _windows(window_counts(r.classified, (EMITTED, PENDING)))
 
 
 def _arrival_classes(spark: SparkSession, root: str, rule: Rule) -> DataFrame:
@@ -158,32 +138,34 @@ def _arrival_classes(spark: SparkSession, root: str, rule: Rule) -> DataFrame:
 
 
 def parse_event_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Valid arrivals as ``seq, event_time, key``; invalid lines go to the quarantine."""
-    ing = ingest_event_lines(spark, root)
-    return ing.valid.select("seq", _ts("event_ms").alias("event_time"), "key")
+    """Valid arrivals as ``seq, event_time, key``; invalid lines go to the quarantine.
+
+    ``event_time`` is null for a time beyond the range of timestamps.
+    """
+    event_line_rejects(spark, root)
+    return valid_events(_lines(spark, root)).select("seq", _ts("event_ms").alias("event_time"), "key")
 
 
 def event_line_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """The quarantine: invalid arrivals as ``seq, file_name, line_no, value`` as received."""
-    ing = ingest_event_lines(spark, root)
-    return ing.rejects.select("seq", "file_name", "line_no", "value")
+    """The quarantine table: invalid arrivals as ``seq, file_name, line_no, value`` as received."""
+    rejects = rejected_lines(_lines(spark, root)).select("seq", "file_name", "line_no", "value")
+    return _delivered(spark, root, "event_line_rejects", rejects)
 
 
 def tumbling_count(spark: SparkSession, root: str) -> DataFrame:
     """Valid arrivals per 10 s window and key, late ones included (no watermark)."""
-    events = valid_events(read_table(spark, root, "event_lines"))
-    return _windows(tumbling_counts(events, WINDOW_MS), WINDOW_MS)
+    return _windows(tumbling_counts(valid_events(_lines(spark, root)), WINDOW_MS))
 
 
 def event_key_counts(spark: SparkSession, root: str) -> DataFrame:
     """Valid arrivals per key over the whole stream."""
-    events = valid_events(read_table(spark, root, "event_lines"))
+    events = valid_events(_lines(spark, root))
     return events.groupBy("key").agg(F.count("*").alias("count"))
 
 
 def bounded_windows(spark: SparkSession, root: str) -> DataFrame:
     """Windows closed by the 3 s bounded-delay watermark, written to a result folder."""
-    return _closed_windows(spark, root, BOUNDED, "bounded_windows")
+    return _delivered(spark, root, "bounded_windows", _closed_windows(spark, root, BOUNDED))
 
 
 def bounded_late_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -203,7 +185,7 @@ def bounded_windows_flushed(spark: SparkSession, root: str) -> DataFrame:
 
 def seeded_windows(spark: SparkSession, root: str) -> DataFrame:
     """Windows closed by the bounded delay whose running maximum starts at 0."""
-    return _closed_windows(spark, root, SEEDED, "seeded_windows")
+    return _delivered(spark, root, "seeded_windows", _closed_windows(spark, root, SEEDED))
 
 
 def seeded_late_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -218,7 +200,7 @@ def seeded_pending_windows(spark: SparkSession, root: str) -> DataFrame:
 
 def marker_windows(spark: SparkSession, root: str) -> DataFrame:
     """Windows closed by marker arrivals (keys ``a`` and ``b``), written to a result folder."""
-    return _closed_windows(spark, root, MARKERS, "marker_windows")
+    return _delivered(spark, root, "marker_windows", _closed_windows(spark, root, MARKERS))
 
 
 def marker_late_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -239,9 +221,9 @@ def marker_windows_flushed(spark: SparkSession, root: str) -> DataFrame:
 def window_closers(spark: SparkSession, root: str) -> DataFrame:
     """Per window holding data, the arrival whose bounded-delay watermark closed it."""
     r = replay(spark, root, BOUNDED)
-    return closer_details(r.ingested.valid, r.closing).select(
+    return closer_details(valid_lines(_lines(spark, root)), r.closing).select(
         _ts("window_start_ms").alias("window_start"),
-        _ts(F.col("window_start_ms") + F.lit(WINDOW_MS)).alias("window_end"),
+        window_end(F.col("window_start_ms"), WINDOW_MS).alias("window_end"),
         "close_seq",
         _ts("close_ms").alias("close_event_time"),
     )
@@ -250,9 +232,9 @@ def window_closers(spark: SparkSession, root: str) -> DataFrame:
 def marker_window_closers(spark: SparkSession, root: str) -> DataFrame:
     """Per window holding data, the marker arrival that closed it."""
     r = replay(spark, root, MARKERS)
-    return closer_details(r.ingested.valid, r.closing).select(
+    return closer_details(valid_lines(_lines(spark, root)), r.closing).select(
         _ts("window_start_ms").alias("window_start"),
-        _ts(F.col("window_start_ms") + F.lit(WINDOW_MS)).alias("window_end"),
+        window_end(F.col("window_start_ms"), WINDOW_MS).alias("window_end"),
         "close_seq",
         "close_key",
     )
@@ -270,15 +252,13 @@ def marker_arrival_classes(spark: SparkSession, root: str) -> DataFrame:
 
 def bounded_watermark_trace(spark: SparkSession, root: str) -> DataFrame:
     """The bounded-delay watermark after every valid arrival."""
-    ing = ingest_event_lines(spark, root)
-    traced = watermark_ms(ing.valid.select("seq", "event_ms", "key"), BOUNDED)
+    traced = watermark_ms(_staged_events(spark, root), BOUNDED)
     return traced.select("seq", _ts("event_ms").alias("event_time"), "watermark_ms")
 
 
 def marker_watermark_trace(spark: SparkSession, root: str) -> DataFrame:
     """The marker-driven watermark after every valid arrival (null before a marker)."""
-    ing = ingest_event_lines(spark, root)
-    traced = watermark_ms(ing.valid.select("seq", "event_ms", "key"), MARKERS)
+    traced = watermark_ms(_staged_events(spark, root), MARKERS)
     return traced.select("seq", "key", "watermark_ms")
 
 
@@ -292,7 +272,7 @@ def late_share_by_hour(spark: SparkSession, root: str) -> DataFrame:
     """Per arrival hour (UTC): distinct arrivals, invalid lines and late valid arrivals."""
     r = replay(spark, root, BOUNDED)
     statuses = r.classified.select("arrived_at", "status").unionByName(
-        r.ingested.rejects.select("arrived_at", F.lit("invalid").alias("status"))
+        rejected_lines(_lines(spark, root)).select("arrived_at", F.lit("invalid").alias("status"))
     )
     return statuses.groupBy(hour_start(F.col("arrived_at")).alias("hour_start")).agg(
         F.count("*").alias("arrivals"),
@@ -303,9 +283,10 @@ def late_share_by_hour(spark: SparkSession, root: str) -> DataFrame:
 
 def event_lag_by_key(spark: SparkSession, root: str) -> DataFrame:
     """Per key, how far event time trails arrival time (input to choosing a delay)."""
-    lines = read_table(spark, root, "event_lines").select("seq", "arrived_at", "value")
-    arrivals = parse_arrivals(lines).where(F.col("valid"))
-    lag = epoch_ms(F.col("arrived_at")) - F.col("event_ms")
+    arrivals = valid_events(_lines(spark, root), first=("arrived_at",))
+    # A lag beyond 64 bits counts as the largest one.
+    arrived = epoch_ms(F.col("arrived_at"))
+    lag = F.coalesce(F.try_subtract(arrived, "event_ms"), F.lit(2**63 - 1))
     return arrivals.groupBy("key").agg(
         F.count("*").alias("arrivals"),
         F.max(lag).alias("max_lag_ms"),
@@ -313,72 +294,89 @@ def event_lag_by_key(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def read_rules(spark: SparkSession, root: str) -> list[tuple[str, int, Rule]]:
-    """The configured watermark rules as ``(rule_name, window_ms, rule)``."""
-    rows = read_table(spark, root, "watermark_rules").limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} watermark rules")
-    rules = []
-    for row in rows:
-        if row["markers"] is not None:
-            rule: Rule = Markers(tuple(row["markers"]))
-        else:
-            rule = BoundedDelay(row["delay_ms"] or 0, row["initial_max_ms"])
-        rules.append((row["rule_name"], int(row["window_ms"]), rule))
-    return rules
-
-
-def _replays(spark: SparkSession, root: str, ing: Ingested, rules) -> list[Replay]:
-    """Replay several ``(size_ms, rule)`` pairs; their independent jobs are submitted together."""
-    if len(rules) <= 1:
-        return [replay(spark, root, rule, size_ms, ingested=ing) for size_ms, rule in rules]
-    with ThreadPoolExecutor(max_workers=min(len(rules), PARALLEL_REPLAYS)) as pool:
-        futures = [pool.submit(replay, spark, root, rule, size_ms, ing) for size_ms, rule in rules]
-        return [f.result() for f in futures]
-
-
-def _union(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
-
-
-def _by_rule(spark: SparkSession, root: str, per_rule) -> DataFrame:
-    ing = ingest_event_lines(spark, root)
-    rules = read_rules(spark, root)
-    replays = _replays(spark, root, ing, [(size_ms, rule) for _, size_ms, rule in rules])
-    return _union(
-        [
-            per_rule(r, size_ms).select(F.lit(name).alias("rule_name"), "*")
-            for (name, size_ms, _), r in zip(rules, replays)
-        ]
-    )
+def replay_rules(spark: SparkSession, root: str, rules: DataFrame) -> DataFrame:
+    """Every arrival's class under every one of ``rules``, in the two passes of a single replay."""
+    lines, by, size = _lines(spark, root), [RULE_NAME], F.col("window_ms")
+    closing, bound = window_closing_bounded(with_rules(valid_lines(lines), rules), ConfiguredRule(), size, by)
+    events = with_rules(valid_events(lines, first=("arrived_at",)), rules)
+    return classify_arrivals(events, closing, size, closing_rows=bound, by=by)
+
+
+def _rules(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "watermark_rules")
 
 
 def windows_by_rule(spark: SparkSession, root: str) -> DataFrame:
     """Closed windows of the window job under every configured watermark rule."""
-    return _by_rule(
-        spark, root, lambda r, size: _windows(window_counts(r.classified, ("emitted",)), size)
-    )
+    classified = replay_rules(spark, root, _rules(spark, root))
+    counts = window_counts(classified, (EMITTED,), by=(RULE_NAME, "window_ms"))
+    return _windows(counts, F.col("window_ms"), by=(RULE_NAME,))
+
+
+def _status_counts_by_rule(spark: SparkSession, root: str, rules: DataFrame) -> DataFrame:
+    """Status counts of every rule, also of rules without arrivals."""
+    counts = status_counts(replay_rules(spark, root, rules), [RULE_NAME])
+    return rules.select(RULE_NAME).join(counts, RULE_NAME, "left").fillna(0, [EMITTED, LATE, PENDING])
 
 
 def late_rows_by_rule(spark: SparkSession, root: str) -> DataFrame:
     """Per configured rule, how many valid arrivals were emitted, late or pending."""
-    return _by_rule(spark, root, lambda r, size: status_counts(r.classified, []))
+    return _status_counts_by_rule(spark, root, _rules(spark, root))
+
+
+def late_share_by_rule_and_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Per configured rule and arrival hour (UTC), valid arrivals and the late ones among them."""
+    hour = hour_start(F.col("arrived_at")).alias("hour_start")
+    return (
+        replay_rules(spark, root, _rules(spark, root))
+        .groupBy(RULE_NAME, hour)
+        .agg(
+            F.count("*").alias("valid_arrivals"),
+            F.count(F.when(F.col("status") == LATE, 1)).alias("late"),
+        )
+    )
 
 
 def results_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Write bounded-delay windows partitioned by UTC date, twice, and read them back."""
-    windows = bounded_windows(spark, root).withColumn(
-        "window_date", utc_date(F.col("window_start"))
-    )
-    path = results_dir(spark, "results_roundtrip")
+    windows = _closed_windows(spark, root, BOUNDED).withColumn("window_date", utc_date(F.col("window_start")))
+    path = results_dir(spark, "results_roundtrip", root)
     for _ in range(2):
         write_results(windows, path, partition_by=["window_date"])
     return read_results(spark, path).select("window_start", "window_end", "key", "count")
 
 
+def delay_for_late_share(spark: SparkSession, root: str) -> DataFrame:
+    """The smallest bounded delay that keeps late arrivals within 0, 1, 10 and 20 per thousand."""
+    return delays_for_late_share(_staged_events(spark, root), LATE_LIMITS_PER_MILLE, WINDOW_MS)
+
+
+def published_windows(spark: SparkSession, root: str) -> UpsertLog:
+    """The results table that ``window_corrections`` publishes and repairs."""
+    return UpsertLog(results_dir(spark, "published_windows", root), ["window_start_ms", "key"])
+
+
+def window_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Closed windows and keys whose published count lacks late arrivals, with both counts.
+
+    The published windows are written first and the complete counts merged in
+    as a second revision; a rerun writes the same two revisions again.
+    """
+    totals = materialize(closed_window_totals(replay(spark, root, BOUNDED).classified))
+    corrections = totals.where(F.col("complete_count") > F.col("published_count"))
+    table = published_windows(spark, root)
+    published = totals.where(F.col("published_count") > 0)
+    table.write_batch(published.select("window_start_ms", "key", F.col("published_count").alias("count")), 0)
+    table.write_batch(corrections.select("window_start_ms", "key", F.col("complete_count").alias("count")), 1)
+    return corrections.select(
+        _ts("window_start_ms").alias("window_start"),
+        window_end(F.col("window_start_ms"), WINDOW_MS).alias("window_end"),
+        "key",
+        "published_count",
+        "complete_count",
+    )
+
+
 # Candidate bounded delays for choosing one: from no delay to a minute.
 CANDIDATE_DELAYS_MS = (0, 1_000, 3_000, 10_000, 60_000)
 
@@ -389,14 +387,16 @@ def late_rows_by_delay(spark: SparkSession, root: str) -> DataFrame:
     Shows what a longer delay buys (fewer late rows) against what it costs
     (more windows still open), to pick the delay of the window job.
     """
-    ing = ingest_event_lines(spark, root)
-    replays = _replays(spark, root, ing, [(WINDOW_MS, BoundedDelay(d)) for d in CANDIDATE_DELAYS_MS])
-    return _union(
-        [
-            status_counts(r.classified, []).select(F.lit(d).cast("bigint").alias("delay_ms"), "*")
-            for d, r in zip(CANDIDATE_DELAYS_MS, replays)
-        ]
+    delays = spark.createDataFrame([(d,) for d in CANDIDATE_DELAYS_MS], "delay_ms long")
+    rules = delays.select(
+        F.col("delay_ms").cast("string").alias(RULE_NAME),
+        F.lit(WINDOW_MS).cast("long").alias("window_ms"),
+        "delay_ms",
+        F.lit(None).cast("long").alias("initial_max_ms"),
+        F.lit(None).cast("array<string>").alias("markers"),
     )
+    counts = _status_counts_by_rule(spark, root, rules)
+    return counts.select(F.col(RULE_NAME).cast("long").alias("delay_ms"), EMITTED, LATE, PENDING)
 
 
 # Keys at or above this share of valid arrivals are reported as hot.
@@ -410,7 +410,7 @@ def hot_event_keys(spark: SparkSession, root: str) -> DataFrame:
     report tells where range splitting or salting is needed.  Candidates come
     from a bounded frequent-items summary and are then counted exactly.
     """
-    events = valid_events(read_table(spark, root, "event_lines"))
+    events = valid_events(_lines(spark, root))
     found = frequent_items(events, "key", HOT_KEY_SHARE, HOT_KEY_SHARE / 2, with_total=True)
     return found.select(
         "key", F.col("est_count").alias("count"), (F.col("est_count") / F.col("total")).alias("share")

@@ -22,7 +22,7 @@ split AS (
 parsed AS (
     SELECT seq, file_name, line_no, arrived_at, value,
            coalesce(sp > 0 AND regexp_full_match(head, '-?[0-9]+')
-                    AND try_cast(head AS BIGINT) BETWEEN -9223372036854775 AND 9223372036854775
+                    AND try_cast(head AS BIGINT) IS NOT NULL
                     AND rtrim(rest, ' ') <> '', false) AS valid,
            try_cast(head AS BIGINT) AS ms,
            split_part(rest, ' ', 1) AS key
@@ -215,6 +215,38 @@ SELECT rule_name, count(*) FILTER (WHERE status = 'emitted') AS emitted,
 FROM classes GROUP BY rule_name
 """
 
+LATE_SHARE_BY_RULE_AND_HOUR_SQL = _with(_ARRIVALS, _CONFIGURED, _REPLAY) + """
+SELECT rule_name, epoch_ms((epoch_us(arrived_at) // 3600000000) * 3600000) AS hour_start,
+       count(*) AS valid_arrivals, count(*) FILTER (WHERE status = 'late') AS late
+FROM classes GROUP BY 1, 2
+"""
+
+WINDOW_CORRECTIONS_SQL = _with(_ARRIVALS, _BOUNDED, _REPLAY) + """
+SELECT epoch_ms(ws) AS window_start, epoch_ms(ws + w) AS window_end, key,
+       count(*) FILTER (WHERE status = 'emitted') AS published_count,
+       count(*) AS complete_count
+FROM classes WHERE status <> 'pending' GROUP BY ws, w, key
+HAVING count(*) > count(*) FILTER (WHERE status = 'emitted')
+"""
+
+DELAY_FOR_LATE_SHARE_SQL = _with(_ARRIVALS) + """,
+overruns AS (
+    SELECT max(ms) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+           - (ms - ((ms % 10000) + 10000) % 10000 + 10000) AS o
+    FROM valid
+),
+candidates AS (SELECT 0 AS d UNION SELECT o + 1 FROM overruns WHERE o >= 0),
+per_overrun AS (SELECT o, count(*) AS n FROM overruns WHERE o >= 0 GROUP BY o),
+late AS (
+    SELECT d, coalesce(sum(n), 0)::BIGINT AS late
+    FROM candidates LEFT JOIN per_overrun ON o >= d GROUP BY d
+)
+SELECT l AS late_per_mille, min(d) AS delay_ms, max(late) AS late
+FROM late, (VALUES (0), (1), (10), (20)) AS limits(l)
+WHERE late * 1000 <= l * (SELECT count(*) FROM valid)
+GROUP BY l
+"""
+
 _CANDIDATES = """rules AS (
     SELECT CAST(d AS VARCHAR) AS rule_name, 10000::BIGINT AS w, d::BIGINT AS d,
            NULL::BIGINT AS m0, NULL::VARCHAR[] AS markers

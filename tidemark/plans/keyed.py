@@ -41,7 +41,7 @@ def _groups(spark: SparkSession, root: str) -> DataFrame:
 def count_window_avg(spark: SparkSession, root: str) -> DataFrame:
     """Averages of every full group of two values per key, written to a result folder."""
     averages = keyed.count_window_avg(_groups(spark, root), GROUP_SIZE)
-    path = results_dir(spark, "count_window_avg")
+    path = results_dir(spark, "count_window_avg", root)
     write_results(averages, path)
     return read_results(spark, path)
 

@@ -30,8 +30,8 @@ def _tokens(spark: SparkSession, root: str, normalize: bool = True, keep=("line_
     return text.tokenize(_lines(spark, root), "value", keep, normalize=normalize)
 
 
-def _delivered(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    path = results_dir(spark, name)
+def _delivered(spark: SparkSession, root: str, name: str, df: DataFrame) -> DataFrame:
+    path = results_dir(spark, name, root)
     write_results(df, path)
     return read_results(spark, path)
 
@@ -48,13 +48,13 @@ def tokenize_lines_raw(spark: SparkSession, root: str) -> DataFrame:
 
 def word_count(spark: SparkSession, root: str) -> DataFrame:
     """Word totals over all lines, written to a result folder (reruns overwrite)."""
-    return _delivered(spark, "word_count", text.word_counts(_tokens(spark, root, keep=())))
+    return _delivered(spark, root, "word_count", text.word_counts(_tokens(spark, root, keep=())))
 
 
 def word_count_raw(spark: SparkSession, root: str) -> DataFrame:
     """Raw-token totals over all lines, written to a result folder."""
     counts = text.word_counts(_tokens(spark, root, normalize=False, keep=()))
-    return _delivered(spark, "word_count_raw", counts)
+    return _delivered(spark, root, "word_count_raw", counts)
 
 
 def word_count_by_file(spark: SparkSession, root: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -47,9 +48,14 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/tidemark/{purpose}/{uuid.uuid4().hex}"
 
 
-def results_dir(spark: SparkSession, name: str) -> str:
-    """The stable default result folder of a job; reruns overwrite it."""
-    return f"{shared_root(spark)}/tidemark/results/{name}"
+def results_dir(spark: SparkSession, name: str, source: str) -> str:
+    """The default result folder of a job over the tables of ``source``.
+
+    It is the same for every run over the same tables, so reruns replace their
+    own results and leave those of other inputs alone.
+    """
+    of_source = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_root(spark)}/tidemark/results/{name}/{of_source}"
 
 
 def to_local_path(path: str) -> str:
