@@ -173,3 +173,40 @@ def test_classes_partition_the_arrivals(spark, data_root):
     counts = {r["status"]: r["count"] for r in classified.groupBy("status").count().collect()}
     assert sum(counts.values()) == events.count()
     assert set(counts) <= {"emitted", "late", "pending"}
+
+
+SMALLEST, LARGEST = -(2**63), 2**63 - 1
+
+
+@pytest.mark.parametrize(
+    "rule", [BoundedDelay(3000), BoundedDelay(3000, initial_max_ms=0), Markers(["a", "b"])]
+)
+@pytest.mark.parametrize("size", [W, 2**13])
+def test_extreme_times_follow_the_rules(spark, rule, size):
+    lines = [f"{SMALLEST} x", f"{SMALLEST + 12_000} a", "5 a", f"{LARGEST} b", "7 c", f"{LARGEST - 1} d", f"{SMALLEST} y"]
+    _, classified = replay(events_of(spark, lines), rule, size)
+    got = {r["seq"]: (r["status"], r["close_seq"]) for r in classified.collect()}
+    assert got == brute_force(lines, rule, size)
+
+
+def test_all_configured_rules_replay_together(spark):
+    random.seed(11)
+    lines = [f"{i * 400 - random.choice([0, 0, 3000, 15000])} {random.choice('abc')}" for i in range(300)]
+    configured = [
+        ("delay", 10_000, 3_000, None, None),
+        ("none", 5_000, None, None, None),
+        ("seed", 10_000, 0, 20_000, None),
+        ("marks", 20_000, None, None, ["a"]),
+    ]
+    rules = spark.createDataFrame(
+        configured, "rule_name string, window_ms long, delay_ms long, initial_max_ms long, markers array<string>"
+    )
+    events = eventtime.with_rules(events_of(spark, lines), rules)
+    by, size = ["rule_name"], F.col("window_ms")
+    closing, _ = eventtime.window_closing_bounded(events, eventtime.ConfiguredRule(), size, by)
+    classified = classify_arrivals(events, closing, size, by=by)
+    got = {(r["rule_name"], r["seq"]): (r["status"], r["close_seq"]) for r in classified.collect()}
+    for name, window, delay, initial, markers in configured:
+        rule = BoundedDelay(delay or 0, initial) if markers is None else Markers(markers)
+        for seq, expected in brute_force(lines, rule, window).items():
+            assert got[name, seq] == expected, (name, seq)

@@ -7,8 +7,10 @@ import tempfile
 
 from helpers import rows
 
+from tidemark.operators.snapshots import continued_offsets
+from tidemark.sources.counter import counter_range
 from tidemark.sources.results import read_results, write_results
-from tidemark.sources.text import read_lines, write_text_files
+from tidemark.sources.text import read_lines, read_text, write_text_files
 
 
 def test_text_files_round_trip(spark):
@@ -38,3 +40,23 @@ def test_results_rerun_replaces(spark):
     write_results(df, path, partition_by=["v"])
     write_results(df, path, partition_by=["v"])
     assert rows(read_results(spark, path), ["k"]) == [(1,), (2,)]
+
+
+def test_large_text_file_is_read_in_portions(spark, tmp_path):
+    lines = ["käse \u2028 brot\r", "", "a\rb", "\r\r", " x "] * 4000
+    (tmp_path / "one.txt").write_bytes("".join(f"{line}\n" for line in lines).encode())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10007")
+    try:
+        read = read_text(spark, str(tmp_path))
+        assert read.rdd.getNumPartitions() > 5
+        got = sorted(r["value"] for r in read.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == sorted(line.removesuffix("\r") for line in lines)
+
+
+def test_counter_continues_like_the_restarted_source(spark):
+    resumed = spark.createDataFrame([(7, 0, 2**60 + 1), (7, 1, 0)], "run_id long, shard int, resume_offset long")
+    got = continued_offsets(resumed, 50).select("shard", "offset")
+    assert rows(got) == rows(counter_range(spark, shards=2, rows=100, resume=resumed))

@@ -18,7 +18,7 @@ from tidemark.plans import live
 from tidemark.sources.counter import counter_range, counter_stream
 from tidemark.sources.results import read_results
 from tidemark.sources.text import stream_lines
-from tidemark.streaming.jobs import dropped_late_rows, run_to_end, start_files
+from tidemark.streaming.jobs import run_to_end, start_files
 from tidemark.streaming.sinks import UpsertLog
 
 _clock = [time.time() - 10_000]
@@ -44,17 +44,18 @@ def run_windows(spark, lines, rule, restart_after=None):
     inbox, staged, out = f"{root}/in", f"{root}/staged", f"{root}/out"
     os.makedirs(inbox)
     cut = restart_after or len(lines)
-    progress = []
     for part in (lines[:cut], lines[cut:]):
         for value in part:
             seq = lines.index(value) + 1
             deliver(inbox, f"f{seq:04d}.json", relay(seq, value))
         run_to_end(live.start_event_ingest(spark, inbox, staged, f"{root}/ck1"))
-        progress += run_to_end(live.start_live_windows(spark, inbox, out, f"{root}/ck2", rule, 10_000))
+        run_to_end(live.start_live_windows(spark, inbox, out, f"{root}/ck2", rule, 10_000))
     got = read_results(spark, out).select(
         F.unix_millis("window_start").alias("start"), "key", "count"
     )
-    return rows(got), dropped_late_rows(progress)
+    if isinstance(rule, Markers):
+        return rows(got), None
+    return rows(got), live.late_drop_count(spark, staged, out, rule, 10_000).first()["late_rows"]
 
 
 BOUNDED_RUN = ["10000 a", "11000 a", "15000 a", "16000 b", "20000 b", "14000 b", "22999 a", "23000 a"]
@@ -84,6 +85,31 @@ def test_live_late_rows_are_judged_per_file(spark):
     assert late == 2
 
 
+def test_late_rows_of_one_window_and_key_in_one_file_each_count(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    inbox, staged, out = f"{root}/in", f"{root}/staged", f"{root}/out"
+    os.makedirs(inbox)
+    deliver(inbox, "a.json", relay(1, "10000 a") + relay(2, "23000 a"))
+    deliver(inbox, "b.json", relay(3, "11000 x") + relay(4, "12000 x") + relay(5, "13000 x") + relay(5, "13000 x"))
+    rule = BoundedDelay(3000)
+    run_to_end(live.start_event_ingest(spark, inbox, staged, f"{root}/ck1"))
+    run_to_end(live.start_live_windows(spark, inbox, out, f"{root}/ck2", rule, 10_000))
+    assert live.late_drop_count(spark, staged, out, rule, 10_000).first()["late_rows"] == 3
+
+
+@pytest.mark.parametrize("rule", [BoundedDelay(3000), Markers(["a"])])
+def test_live_windows_survive_times_beyond_timestamps(spark, rule):
+    lines = ["10000 a", "-9223372036854775808 b", "9223372036854775807 b", "20000 a"]
+    got, _ = run_windows(spark, lines, rule)
+    assert (10000, "a", 1) in got
+
+
+def test_a_distant_row_without_a_marker_closes_nothing(spark):
+    # The second row lies in the year 2128.
+    got, _ = run_windows(spark, ["10000 a", "5000000000000 c"], Markers(["a"]))
+    assert got == []
+
+
 def test_live_negative_times_and_seed(spark):
     lines = ["-25000 a", "-5000 b", "1000 c", "9000 e", "30000 f"]
     plain, _ = run_windows(spark, lines, BoundedDelay(3000))

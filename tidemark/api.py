@@ -125,13 +125,12 @@ def tumbling_sum(
     ``time`` is a timestamp or epoch-millisecond column, ``order`` the arrival
     order.  Without a watermark every row counts; with one, only windows the
     rule closed are returned (replay on a table, live closing on a stream).
+    On a stream without one, run it in update mode (an upsert sink).
     Output: ``window_start, window_end, key, total``.
     """
     df = _events(df, key, time, order, value)
     value = None if value is None else F.col("_value")
-    if df.isStreaming:
-        if watermark is None:
-            raise ValueError("live windows need a watermark rule")
+    if df.isStreaming and watermark is not None:
         live = live_window_counts(df, watermark, size_ms, value)
         measure = "count" if value is None else "total"
         return live.select("window_start", "window_end", "key", F.col(measure).alias("total"))

@@ -34,3 +34,11 @@ def resume_offsets(snapshots: DataFrame) -> DataFrame:
             "resume_offset"
         ),
     )
+
+
+def continued_offsets(resumed: DataFrame, values: int) -> DataFrame:
+    """The first ``values`` offsets each resumed task emits, from its ``resume_offset`` on."""
+    steps = F.sequence(F.lit(0).cast("bigint"), F.lit(values - 1).cast("bigint"))
+    return resumed.select("run_id", "shard", "resume_offset", F.explode(steps).alias("step")).select(
+        "run_id", "shard", (F.col("resume_offset") + F.col("step")).alias("offset")
+    )

@@ -13,13 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import buffering, keyed
-from tidemark.operators.snapshots import resume_offsets
+from tidemark.operators.snapshots import continued_offsets, resume_offsets
 from tidemark.session import results_dir
 from tidemark.sources.results import read_results, write_results
 from tidemark.sources.tables import read_table
 
 GROUP_SIZE = 2
 BUFFER_THRESHOLD = 2
+CONTINUED_VALUES = 1_000
 
 
 def keyed_sum(spark: SparkSession, root: str) -> DataFrame:
@@ -76,6 +77,11 @@ def counter_resume_offsets(spark: SparkSession, root: str) -> DataFrame:
     return resume_offsets(read_table(spark, root, "counter_snapshots"))
 
 
+def counter_continuation(spark: SparkSession, root: str) -> DataFrame:
+    """The next 1,000 values of every counter task after it resumes: ``run_id, shard, offset``."""
+    return continued_offsets(counter_resume_offsets(spark, root), CONTINUED_VALUES)
+
+
 KEYED_SUM_SQL = """
 SELECT key, sum(value)::BIGINT AS total, count(*) AS rows FROM keyed_values GROUP BY key
 """
@@ -141,3 +147,8 @@ ranked AS (
 SELECT t.run_id, t.shard, r.checkpoint_id, coalesce(r.next_offset, 0) AS resume_offset
 FROM tasks t LEFT JOIN ranked r ON r.run_id = t.run_id AND r.shard = t.shard AND r.k = 1
 """
+
+COUNTER_CONTINUATION_SQL = f"""
+WITH resumed AS ({COUNTER_RESUME_OFFSETS_SQL})
+SELECT run_id, shard, resume_offset + i AS "offset" FROM resumed, range(1000) AS r(i)
+"""

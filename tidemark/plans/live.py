@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.events import parse_event_line
-from tidemark.functions.time import window_start_ms
-from tidemark.operators.eventtime import Rule
+from tidemark.functions.time import ms_timestamp, window_end, window_start_ms
+from tidemark.operators.eventtime import BoundedDelay, Rule
 from tidemark.operators.text import tokenize
-from tidemark.sources.text import stream_lines
+from tidemark.sources.results import read_results
+from tidemark.sources.text import stream_lines, stream_text
 from tidemark.streaming import stateful
 from tidemark.streaming.carried import CarriedBuffers, CarriedCountWindows, CarriedRunningTotals
 from tidemark.streaming.events import ingest_stream, stream_event_lines
@@ -41,6 +42,10 @@ TEXT_LINES_SCHEMA = (
 )
 
 
+# Windows beyond the range of timestamps differ only in their milliseconds.
+TUMBLING_COUNT_KEYS = ["window_start_ms", "key"]
+
+
 def _partitions(n: int | None) -> dict[str, str]:
     return {} if n is None else {"spark.sql.shuffle.partitions": str(int(n))}
 
@@ -99,6 +104,25 @@ def start_live_windows(
     return start_files(counts, results_dir, checkpoint, trigger=trigger, settings=settings)
 
 
+def late_drop_count(
+    spark: SparkSession, staged_dir: str, results_dir: str, rule: BoundedDelay, size_ms: int
+) -> DataFrame:
+    """Rows the live window job dropped as late so far: ``late_rows``.
+
+    Compares what ``start_event_ingest`` staged with what ``start_live_windows``
+    emitted: every arrival of a window that the watermark has passed is either
+    counted in its result or was dropped.  So the number covers the whole life
+    of both jobs, however many micro-batches they took.
+    """
+    events = read_results(spark, staged_dir).where(F.col("valid"))
+    top = F.greatest(F.max("event_ms"), F.lit(rule.initial_max_ms)) if rule.initial_max_ms is not None else F.max("event_ms")
+    passed = events.agg(F.try_subtract(top, F.lit(rule.delay_ms)).alias("ms")).scalar()
+    end = F.try_add(window_start_ms(F.col("event_ms"), size_ms), F.lit(size_ms))
+    closed = events.where(end <= passed).agg(F.count("*").alias("arrived"))
+    counted = read_results(spark, results_dir).agg(F.coalesce(F.sum("count"), F.lit(0)).alias("counted"))
+    return closed.select((F.col("arrived") - counted.scalar()).alias("late_rows"))
+
+
 def start_event_key_counts(
     spark: SparkSession,
     lines_dir: str,
@@ -135,12 +159,13 @@ def start_tumbling_counts(
     start = window_start_ms(F.col("event_ms"), size_ms)
     counts = events.groupBy(start.alias("window_start_ms"), "key").agg(F.count("*").alias("count"))
     out = counts.select(
-        F.timestamp_millis("window_start_ms").alias("window_start"),
-        F.timestamp_millis(F.col("window_start_ms") + F.lit(size_ms)).alias("window_end"),
+        "window_start_ms",
+        ms_timestamp(F.col("window_start_ms")).alias("window_start"),
+        window_end(F.col("window_start_ms"), size_ms).alias("window_end"),
         "key",
         "count",
     )
-    log = UpsertLog(table_dir, ["window_start", "key"])
+    log = UpsertLog(table_dir, TUMBLING_COUNT_KEYS)
     return start_batches(out, log.write_batch, checkpoint, trigger=trigger, settings=_partitions(state_partitions))
 
 
@@ -258,7 +283,7 @@ def start_word_counts(
     state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Latest total of every word in the arriving text files, upserted by word."""
-    lines = stream_lines(spark, text_dir, max_files_per_trigger)
+    lines = stream_text(spark, text_dir, max_files_per_trigger)
     tokens = tokenize(lines, "value", keep=(), normalize=normalize)
     counts = tokens.groupBy("word").agg(F.count("*").alias("count"))
     return start_batches(

@@ -15,6 +15,7 @@ from tidemark.operators import sketches, text
 from tidemark.session import results_dir
 from tidemark.sources.results import read_results, write_results
 from tidemark.sources.tables import read_table
+from tidemark.sources.text import read_text
 
 # Frequent words: every word with at least 0.1 % of all tokens is reported;
 # candidates are kept down to 0.05 %, below which no word may be reported.
@@ -51,6 +52,12 @@ def word_count(spark: SparkSession, root: str) -> DataFrame:
     return _delivered(spark, root, "word_count", text.word_counts(_tokens(spark, root, keep=())))
 
 
+def text_word_count(spark: SparkSession, path: str, results: str) -> DataFrame:
+    """Word totals of the plain text files at ``path``, of any size, written to ``results``."""
+    write_results(text.word_counts(text.tokenize(read_text(spark, path), "value", keep=())), results)
+    return read_results(spark, results)
+
+
 def word_count_raw(spark: SparkSession, root: str) -> DataFrame:
     """Raw-token totals over all lines, written to a result folder."""
     counts = text.word_counts(_tokens(spark, root, normalize=False, keep=()))

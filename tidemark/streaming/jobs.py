@@ -92,12 +92,3 @@ def run_to_end(query: StreamingQuery, timeout_s: float | None = None) -> list[di
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
     return list(query.recentProgress)
-
-
-def dropped_late_rows(progress: Sequence[dict]) -> int:
-    """Rows that stateful operators dropped as late, summed over progress reports."""
-    return sum(
-        int(op.get("numRowsDroppedByWatermark", 0) or 0)
-        for p in progress
-        for op in p.get("stateOperators", [])
-    )
