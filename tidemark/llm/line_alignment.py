@@ -1,9 +1,11 @@
 """Removal of lines that later documents share with earlier ones, by alignment.
 
-Documents that share a line are paired through it: each document with the first
-one that holds the line, so a line that stands in a third of all documents gives
-one pair for each of them, not one for each two.  A patience diff aligns the two
-sequences of lines, and the aligned blocks are removed from the later document.
+Documents that share a line are paired through it, and a patience diff aligns the
+two sequences of lines; the aligned blocks are removed from the later document.
+Each document is first paired with the first one that holds the line.  Where the
+line still stands after that, the other earlier holders are tried too, in rounds
+that each make a few pairs per holder, so a line that stands in a third of all
+documents doesn't pair each two of them at once.
 """
 
 from __future__ import annotations
@@ -20,9 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.texts import batch, map_batches, utf8
-from tidemark.operators.materialize import materialize
+from tidemark.operators.materialize import join_by_size, materialize
+from tidemark.session import scratch_dir
 
 LAST_ID = (1 << 63) - 1
+# A round pairs the documents where a line still stands with its holders, making about so many pairs per holder.
+PAIRS_PER_HOLDER = 4
 
 
 def line_hashes(data: bytes, min_words: int) -> np.ndarray:
@@ -131,6 +136,52 @@ def _masks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch(schema, part.column(0), masks)
 
 
+def _stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once to the shared folder, and read from there."""
+    path = scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _aligned_places(hashed: DataFrame) -> DataFrame:
+    """``key, dropped``: places of lines that align with an earlier document's.
+
+    Every long line is tried with its first holder, and while it stands, with all
+    others before its document.  Holders are spread over [0, 1) by a hash of their
+    id; ``tried`` is how far a line has got.
+    """
+    # Of rows with equal ids, any one serves as the earlier document.
+    owners = hashed.groupBy(F.col("id").alias("owner")).agg(F.first("lines").alias("earlier"))
+    texts = hashed.select("key", "lines").dropDuplicates(["key"])
+
+    def align(pairs: DataFrame) -> DataFrame:
+        both = pairs.distinct().join(texts, "key").join(owners, "owner").select("key", "lines", "earlier")
+        return _stored(map_batches(both, _align, "key long, dropped array<int>").where(F.size("dropped") > 0), "aligned-lines")
+
+    def standing(lines: DataFrame, dropped: DataFrame) -> DataFrame:
+        gone = dropped.select("key", F.explode("dropped").alias("place")).distinct()
+        return _stored(lines.join(gone, ["key", "place"], "left_anti"), "standing-lines")
+
+    holders = hashed.select(F.col("id").alias("owner"), F.explode(F.array_distinct("lines")).alias("line")).where("line & 1 = 1")
+    first = holders.groupBy("line").agg(F.min("owner").alias("owner"), F.count("*").alias("n")).where("n > 1").drop("n")
+    places = hashed.select("id", "key", F.posexplode("lines").alias("place", "line")).where("line & 1 = 1")
+    shared = _stored(places.join(first, "line").where("id > owner"), "shared-lines")
+    dropped = align(shared.select("key", "owner"))
+    left = standing(shared.drop("owner").withColumn("tried", F.lit(0.0)), dropped)
+    spread = F.pmod(F.xxhash64("owner"), F.lit(1 << 20)) / (1 << 20)
+    while rows := left.count():
+        reach = left.groupBy("line").agg((F.first("tried") + PAIRS_PER_HOLDER / F.count_distinct("key")).alias("upto"))
+        left = left.join(reach, "line")
+        later = left.select("line", "id", "key", "tried", "upto").distinct()
+        pairs = join_by_size(holders, later, "line", small_rows=rows).where(
+            (F.col("id") > F.col("owner")) & (spread >= F.col("tried")) & (spread < F.col("upto"))
+        )
+        more = align(pairs.select("key", "owner"))
+        left = standing(left.where("upto < 1").drop("tried").withColumnRenamed("upto", "tried"), more)
+        dropped = dropped.union(more)
+    return dropped
+
+
 def remove_shared_lines(
     documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_words: int = 8
 ) -> DataFrame:
@@ -151,22 +202,8 @@ def remove_shared_lines(
             "id long, key long, lines array<long>",
         )
     )
-    long_lines = hashed.select("id", "key", F.explode(F.array_distinct("lines")).alias("line")).where("line & 1 = 1")
-    first = (
-        long_lines.groupBy("line").agg(F.min("id").alias("owner"), F.count("*").alias("n")).where("n > 1").drop("n")
-    )
-    pairs = long_lines.join(first, "line").where("id > owner").select("key", "owner").distinct()
-    # Of rows with equal ids, any one serves as the earlier document.
-    owners = hashed.groupBy(F.col("id").alias("owner")).agg(F.first("lines").alias("earlier"))
-    dropped = map_batches(
-        pairs.join(hashed.select("key", "lines").dropDuplicates(["key"]), "key")
-        .join(owners, "owner")
-        .select("key", "lines", "earlier"),
-        _align,
-        "key long, dropped array<int>",
-    ).where(F.size("dropped") > 0)
     masks = map_batches(
-        dropped.groupBy("key").agg(F.collect_list("dropped").alias("places")), _masks, "key long, keep array<boolean>"
+        _aligned_places(hashed).groupBy("key").agg(F.collect_list("dropped").alias("places")), _masks, "key long, keep array<boolean>"
     )
     rows = documents.select(key, F.col(text_column).alias("text"), F.struct("*").alias("row"))
     left = F.filter(F.split("text", "\n", -1), lambda _, i: F.coalesce(F.get("keep", i), F.lit(True)))
