@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.texts import batch, map_batches, utf8
+from tidemark.llm.texts import batch, count_words, map_batches, utf8
 from tidemark.operators.materialize import join_by_size, materialize
 from tidemark.session import scratch_dir
 
@@ -39,7 +39,9 @@ def line_hashes(data: bytes, min_words: int) -> np.ndarray:
         if not line:
             out.append(0)
         else:
-            long = len(line.split(None, min_words)) >= min_words
+            long = len(line.split(None, min_words)) >= min_words or (
+                not line.isascii() and count_words(line.split()) >= min_words
+            )
             out.append(digest(line) | 1 if long else digest(line) & ~1 or 2)
     return np.array(out, dtype=np.uint64).view(np.int64)
 

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.texts import batch, map_batches, utf8
+from tidemark.llm.texts import UNSPACED_WORD, batch, count_words, map_batches, utf8
 from tidemark.session import scratch_dir
 
 # A sentence ends at a full stop, question or exclamation mark before white space, or at a line feed.
@@ -37,7 +37,8 @@ def sentence_runs(data: bytes, min_words: int) -> tuple[np.ndarray, np.ndarray,
     starts = [0, *cuts[:-1]]
     digest = xxhash.xxh3_64_intdigest
     pieces = [data[a:b].split() for a, b in zip(starts, cuts, strict=True)]
-    upto = np.r_[0, np.cumsum([len(p) for p in pieces])]
+    length = len if data.isascii() or not UNSPACED_WORD.search(data) else count_words
+    upto = np.r_[0, np.cumsum([length(p) for p in pieces])]
     if upto[-1] < min_words:
         none = np.zeros(0, dtype=np.int64)
         return none, none, none

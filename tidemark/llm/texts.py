@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -30,6 +31,20 @@ def words(data: bytes) -> list[bytes]:
     return data.translate(WORD_TABLE).split()
 
 
+# About a word's length in scripts without spaces: two Chinese or Japanese characters,
+# or four of Thai, Lao, Burmese or Khmer.
+UNSPACED_WORD = re.compile(
+    rb"(?:(?:\xe3[\x81-\xbf]|[\xe4-\xe9].|\xef[\xa4-\xab]|\xf0[\xa0-\xb3].).){2}"
+    rb"|(?:(?:\xe0[\xb8-\xbb]|\xe1[\x80-\x82\x9e\x9f]).){4}",
+    re.DOTALL,
+)
+
+
+def count_words(pieces: list[bytes]) -> int:
+    """Words in text that was split at white space, estimated by length where a script has no spaces."""
+    return sum(1 if p.isascii() else max(1, len(UNSPACED_WORD.findall(p))) for p in pieces)
+
+
 def utf8(column: str) -> Column:
     """The column's text as UTF-8 bytes; null counts as empty."""
     return F.coalesce(F.col(column).cast("binary"), F.lit(bytearray()))
