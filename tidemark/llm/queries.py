@@ -13,9 +13,11 @@ from tidemark.llm import (
     mixing,
     sentence_spans,
     simhash,
+    sorted_projections,
     term_bands,
     toxicity,
     warc,
+    whitening,
 )
 from tidemark.session import scratch_dir
 from tidemark.sources.tables import read_table
@@ -117,3 +119,25 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
         "examples",
         "terms",
     )
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """All embeddings in uncorrelated components of equal variance, one row per component."""
+    embeddings = read_table(spark, root, "embeddings")
+    model = whitening.fit_whitening(embeddings)
+    shares = F.array(*map(F.lit, model.explained if model else [])).cast("array<double>")
+    component = F.col("at") + 1
+    return whitening.whiten(embeddings, model).select("id", "deviation", F.posexplode("whitened").alias("at", "value")).select(
+        F.col("id").alias("vec_id"),
+        component.alias("component"),
+        F.lit(model.count if model else 0).cast("bigint").alias("n"),
+        "deviation",
+        F.col("value").alias("whitened"),
+        F.get(shares, F.col("at")).alias("explained"),
+        F.lit(model.identity_error if model else 0.0).alias("identity_error"),
+    )
+
+
+def near_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Number of near-duplicates of every embedding, and the group that they form."""
+    return sorted_projections.near_vectors(read_table(spark, root, "embeddings")).withColumnRenamed("id", "vec_id")
