@@ -2,12 +2,13 @@
 
 Functions taking a DataFrame look at ``df.isStreaming``: on a table they run
 the batch operator, on a stream the live one.  Watermark rules are values made
-by ``bounded`` and ``punctuated``.
+by ``bounded`` and ``punctuated``; both take a condition on the input's own
+columns that decides which rows move the watermark.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.functions.events import parse_event_line
 from tidemark.functions.time import ms_timestamp, window_end
 from tidemark.operators import buffering, eventtime, keyed
-from tidemark.operators.eventtime import BoundedDelay, Markers, Rule
+from tidemark.operators.eventtime import BoundedDelay, Conditional, Markers, Rule
+from tidemark.operators.reduce import reduce_groups
 from tidemark.operators.text import tokenize as _tokenize
 from tidemark.operators.text import word_counts
 from tidemark.sources.counter import counter_range, counter_stream
@@ -37,6 +39,7 @@ __all__ = [
     "parse_events",
     "punctuated",
     "read_lines",
+    "reduce_groups",
     "run_stream",
     "running_sum",
     "stream_lines",
@@ -47,14 +50,21 @@ __all__ = [
 ]
 
 
-def bounded(delay_ms: int, initial_max_ms: int | None = None) -> BoundedDelay:
-    """Watermark = max(initial, largest event time) - delay - 1 ms."""
-    return BoundedDelay(delay_ms, initial_max_ms)
+def bounded(delay_ms: int, initial_max_ms: int | None = None, when: Column | None = None) -> BoundedDelay | Conditional:
+    """Watermark = max(initial, largest event time) - delay - 1 ms.
+
+    With ``when``, only rows that meet this condition count towards the largest time.
+    """
+    if when is None:
+        return BoundedDelay(delay_ms, initial_max_ms)
+    if initial_max_ms is not None:
+        raise ValueError("a condition cannot be combined with an initial maximum")
+    return Conditional(when, delay_ms)
 
 
-def punctuated(markers: Sequence[str]) -> Markers:
-    """Watermark = largest event time of the marker keys."""
-    return Markers(tuple(markers))
+def punctuated(markers: Sequence[str] | Column) -> Markers | Conditional:
+    """Watermark = largest event time of the markers: rows with one of these keys, or meeting a condition."""
+    return Conditional(markers) if isinstance(markers, Column) else Markers(tuple(markers))
 
 
 def parse_events(df: DataFrame, col: str = "value", keep: Sequence[str] = ("seq",)) -> DataFrame:
@@ -101,14 +111,22 @@ def buffered_batches(
     return buffering.buffered_batches(numbered, include_pending)
 
 
-def _events(df: DataFrame, key: str, time: str, order: str, extra: Column | None = None) -> DataFrame:
-    """Rename user columns to ``seq, event_ms, key``; ``time`` may be a timestamp or epoch ms."""
+def _events(
+    df: DataFrame, key: str, time: str, order: str, rule: Rule | None, extra: Column | None = None
+) -> tuple[DataFrame, Rule | None]:
+    """Rename user columns to ``seq, event_ms, key``; ``time`` may be a timestamp or epoch ms.
+
+    A rule's condition is evaluated on the user's columns first.
+    """
     t = F.col(time)
     ms = F.unix_millis(t) if dict(df.dtypes)[time].startswith("timestamp") else t.cast("bigint")
     cols = [F.col(order).alias("seq"), ms.alias("event_ms"), F.col(key).alias("key")]
     if extra is not None:
         cols.append(extra.alias("_value"))
-    return df.select(*cols)
+    if isinstance(rule, Conditional):
+        cols.append(rule.condition.alias("_moves"))
+        rule = Conditional(F.col("_moves"), rule.delay_ms)
+    return df.select(*cols), rule
 
 
 def tumbling_sum(
@@ -119,8 +137,14 @@ def tumbling_sum(
     key: str = "key",
     time: str = "event_ms",
     order: str = "seq",
+    reduce: Callable[[Column], Column] = F.sum,
 ) -> DataFrame:
-    """Per window and key: the count (or the sum of ``value``) of events.
+    """Per window and key: the count of events, or their ``value`` reduced to one.
+
+    ``reduce`` is any of Spark's aggregate functions, or a function that builds an
+    expression of them, such as ``lambda v: F.max(v) - F.min(v)``; it must pass over
+    nulls.  Spark combines partial results before the shuffle.  For a function in
+    Python that combines two partial results, see ``reduce_groups``.
 
     ``time`` is a timestamp or epoch-millisecond column, ``order`` the arrival
     order.  Without a watermark every row counts; with one, only windows the
@@ -128,13 +152,13 @@ def tumbling_sum(
     On a stream without one, run it in update mode (an upsert sink).
     Output: ``window_start, window_end, key, total``.
     """
-    df = _events(df, key, time, order, value)
+    df, watermark = _events(df, key, time, order, watermark, value)
     value = None if value is None else F.col("_value")
     if df.isStreaming and watermark is not None:
-        live = live_window_counts(df, watermark, size_ms, value)
+        live = live_window_counts(df, watermark, size_ms, value, reduce=reduce)
         measure = "count" if value is None else "total"
         return live.select("window_start", "window_end", "key", F.col(measure).alias("total"))
-    measure = F.count("*") if value is None else F.sum(value)
+    measure = F.count("*") if value is None else reduce(value)
     if watermark is None:
         start = eventtime.window_start_ms(F.col("event_ms"), size_ms)
         grouped = df.groupBy(start.alias("window_start_ms"), "key").agg(measure.alias("total"))
@@ -166,9 +190,9 @@ def classify_arrivals(
 
     ``status`` is ``emitted``, ``late`` or ``pending`` under the rule.
     """
-    events = _events(df, key, time, order)
+    events, watermark = _events(df, key, time, order, watermark)
     closing = eventtime.window_closing(events, watermark, size_ms)
-    return eventtime.classify_arrivals(events, closing, size_ms)
+    return eventtime.classify_arrivals(events, closing, size_ms).drop("_moves")
 
 
 def write_results(

@@ -5,13 +5,16 @@ unique), ``event_ms`` (event time in epoch milliseconds) and ``key``.  Windows
 are ``[start, start + size)`` with ``start`` a multiple of the size, also for
 negative times.
 
-Two watermark rules exist:
+Three watermark rules exist:
 
 * ``BoundedDelay(delay_ms, initial_max_ms=None)``: after each arrival the
   watermark is ``max(initial, largest event time so far) - delay - 1 ms``.
 * ``Markers(keys)``: only arrivals whose key is a marker move the watermark,
   to the largest marker event time so far; before the first marker there is
   none.
+* ``Conditional(condition, delay_ms=None)``: only arrivals that meet a condition
+  of the user's own move the watermark, to their event time, or to
+  ``delay_ms + 1 ms`` before it.
 
 A window closes, for all keys at once, at the first arrival after which
 ``watermark >= end - 1 ms``; that arrival is counted first.  Arrivals of a
@@ -23,7 +26,8 @@ the smallest ``seq`` among those whose own event time reaches it.  Each arrival
 therefore closes every window up to a last one it can close, ``closes_upto``:
 
 * bounded delay: windows with ``end <= event_ms - delay``;
-* markers: windows with ``end <= event_ms + 1`` (marker arrivals only).
+* markers and conditions: windows with ``end <= emitted + 1``, where ``emitted``
+  is the watermark that the arrival itself sets, if any.
 
 The closing arrival of window ``s`` is the smallest ``(seq, ...)`` over
 arrivals with ``closes_upto >= s``: a suffix minimum over window starts.  One
@@ -80,6 +84,18 @@ class Markers:
         object.__setattr__(self, "keys", tuple(keys))
 
 
+@dataclass(frozen=True)
+class Conditional:
+    """Watermark set only by arrivals meeting ``condition``, a column expression over the arrivals.
+
+    It is the largest event time of these so far, or with ``delay_ms`` that time
+    minus the delay and 1 ms.  Copies of an arrival must agree on the condition.
+    """
+
+    condition: Column
+    delay_ms: int | None = None
+
+
 @dataclass(frozen=True)
 class ConfiguredRule:
     """The rule each row carries in its own columns (see ``with_rules``).
@@ -89,7 +105,7 @@ class ConfiguredRule:
     """
 
 
-Rule = BoundedDelay | Markers | ConfiguredRule
+Rule = BoundedDelay | Markers | Conditional | ConfiguredRule
 RULE_NAME = "rule_name"
 
 
@@ -122,6 +138,14 @@ def _window_before(start: Column, size: Column) -> Column:
     return F.when(start > MIN_MS, F.coalesce(F.try_subtract(start, size), F.lit(MIN_MS)))
 
 
+def emitted_ms(rule: Markers | Conditional) -> Column:
+    """The watermark that an arrival itself sets, null for one that sets none."""
+    if isinstance(rule, Markers):
+        return F.when(F.col("key").isin(list(rule.keys)), F.col("event_ms"))
+    delayed = F.coalesce(F.try_subtract("event_ms", F.lit(rule.delay_ms + 1)), F.lit(MIN_MS)) if rule.delay_ms is not None else F.col("event_ms")
+    return F.when(rule.condition, delayed)
+
+
 def _closes_upto(rule: Rule, size: Column) -> Column:
     """Start of the last window an arrival closes, null when it closes nothing."""
     ms, key = F.col("event_ms"), F.col("key")
@@ -129,16 +153,15 @@ def _closes_upto(rule: Rule, size: Column) -> Column:
     def delayed(delay: Column) -> Column:
         return _window_before(window_start_ms(F.try_subtract(ms, delay), size), size)
 
-    def marked(is_marker: Column) -> Column:
-        own = window_start_ms(ms, size)
-        is_last_ms = F.pmod(ms, size) == size - 1
-        return F.when(is_marker, F.when(is_last_ms, own).otherwise(_window_before(own, size)))
+    def reached(emitted: Column) -> Column:
+        own = window_start_ms(emitted, size)
+        return F.when(F.pmod(emitted, size) == size - 1, own).otherwise(_window_before(own, size))
 
     if isinstance(rule, BoundedDelay):
         return delayed(F.lit(rule.delay_ms))
-    if isinstance(rule, Markers):
-        return marked(key.isin(list(rule.keys)))
-    by_marker = marked(F.array_contains("markers", key))
+    if isinstance(rule, Markers | Conditional):
+        return reached(emitted_ms(rule))
+    by_marker = reached(F.when(F.array_contains("markers", key), ms))
     by_delay = delayed(F.coalesce("delay_ms", F.lit(0)))
     return F.when(F.col("markers").isNotNull(), by_marker).otherwise(by_delay)
 
@@ -156,14 +179,11 @@ def _closed_from_start(rule: Rule, start: Column, size: Column) -> Column:
 def watermark_ms(events: DataFrame, rule: Rule) -> DataFrame:
     """The watermark after every arrival, as column ``watermark_ms``.
 
-    Runs a distributed running maximum in ``seq`` order.  For markers it is
-    null before the first marker.  It never falls below the smallest 64-bit
+    Runs a distributed running maximum in ``seq`` order.  For markers and
+    conditions it is null before the first arrival that sets one.  It never falls below the smallest 64-bit
     number.
     """
-    if isinstance(rule, BoundedDelay):
-        value = F.col("event_ms")
-    else:
-        value = F.when(F.col("key").isin(list(rule.keys)), F.col("event_ms"))
+    value = F.col("event_ms") if isinstance(rule, BoundedDelay) else emitted_ms(rule)
     scanned = running_aggregate(
         events, [], [F.col("seq")], "seq", [Running("_max_ms", "max", value)]
     )

@@ -22,6 +22,7 @@ from tidemark.operators.eventtime import (
     PENDING,
     RULE_NAME,
     BoundedDelay,
+    Conditional,
     ConfiguredRule,
     Markers,
     Rule,
@@ -89,8 +90,10 @@ class Replay:
 def replay(spark: SparkSession, root: str, rule: Rule, size_ms: int = WINDOW_MS) -> Replay:
     """Replay ``rule`` over the event lines."""
     lines = _lines(spark, root)
-    closing, bound = window_closing_bounded(valid_lines(lines), rule, size_ms)
     events = valid_events(lines, first=("arrived_at",))
+    # A condition may depend on when an arrival first came; other rules don't mind copies.
+    arrivals = events if isinstance(rule, Conditional) else valid_lines(lines)
+    closing, bound = window_closing_bounded(arrivals, rule, size_ms)
     return Replay(closing, classify_arrivals(events, closing, size_ms, closing_rows=bound))
 
 
@@ -100,8 +103,10 @@ def _delivered(spark: SparkSession, root: str, name: str, df: DataFrame) -> Data
     return read_results(spark, path)
 
 
-def _closed_windows(spark: SparkSession, root: str, rule: Rule) -> DataFrame:
-    return _windows(window_counts(replay(spark, root, rule).classified, (EMITTED,)))
+def _window_job(spark: SparkSession, root: str, name: str, rule: Rule) -> DataFrame:
+    """The whole job: invalid lines go to the quarantine, closed windows to their result folder."""
+    event_line_rejects(spark, root)
+    return _delivered(spark, root, name, _windows(window_counts(replay(spark, root, rule).classified, (EMITTED,))))
 
 
 def _late_rows(spark: SparkSession, root: str, rule: Rule) -> DataFrame:
@@ -165,7 +170,7 @@ def event_key_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def bounded_windows(spark: SparkSession, root: str) -> DataFrame:
     """Windows closed by the 3 s bounded-delay watermark, written to a result folder."""
-    return _delivered(spark, root, "bounded_windows", _closed_windows(spark, root, BOUNDED))
+    return _window_job(spark, root, "bounded_windows", BOUNDED)
 
 
 def bounded_late_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -185,7 +190,7 @@ def bounded_windows_flushed(spark: SparkSession, root: str) -> DataFrame:
 
 def seeded_windows(spark: SparkSession, root: str) -> DataFrame:
     """Windows closed by the bounded delay whose running maximum starts at 0."""
-    return _delivered(spark, root, "seeded_windows", _closed_windows(spark, root, SEEDED))
+    return _window_job(spark, root, "seeded_windows", SEEDED)
 
 
 def seeded_late_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -200,7 +205,14 @@ def seeded_pending_windows(spark: SparkSession, root: str) -> DataFrame:
 
 def marker_windows(spark: SparkSession, root: str) -> DataFrame:
     """Windows closed by marker arrivals (keys ``a`` and ``b``), written to a result folder."""
-    return _delivered(spark, root, "marker_windows", _closed_windows(spark, root, MARKERS))
+    return _window_job(spark, root, "marker_windows", MARKERS)
+
+
+def clock_guarded_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Bounded-delay windows that events dated after their own arrival cannot close."""
+    # Event times are whole milliseconds, so comparing them with the arrival's millisecond is exact.
+    not_ahead = F.col("event_ms") <= epoch_ms(F.col("arrived_at"))
+    return _window_job(spark, root, "clock_guarded_windows", Conditional(not_ahead, DELAY_MS))
 
 
 def marker_late_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -153,6 +153,10 @@ MARKER_WINDOWS_FLUSHED_SQL = _windows_of(_MARKERS, "'emitted', 'pending'")
 ARRIVAL_CLASSES_SQL = _classes_of(_BOUNDED)
 MARKER_ARRIVAL_CLASSES_SQL = _classes_of(_MARKERS)
 RESULTS_ROUNDTRIP_SQL = BOUNDED_WINDOWS_SQL
+# Only arrivals that are not dated ahead move the watermark.
+CLOCK_GUARDED_WINDOWS_SQL = BOUNDED_WINDOWS_SQL.replace(
+    "max(ms)", "max(CASE WHEN ms <= epoch_ms(arrived_at) THEN ms END)"
+)
 
 WINDOW_CLOSERS_SQL = _with(_ARRIVALS, _BOUNDED, _REPLAY) + """
 SELECT epoch_ms(c.ws) AS window_start, epoch_ms(c.ws + c.w) AS window_end,

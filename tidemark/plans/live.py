@@ -18,22 +18,30 @@ operator that judges lateness, against the current micro-batch's watermark.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.events import parse_event_line
-from tidemark.functions.time import ms_timestamp, window_end, window_start_ms
+from tidemark.functions.time import hour_start, ms_timestamp, window_end, window_start_ms
+from tidemark.operators.candles import combine_candles, max_fall, single_candle
 from tidemark.operators.eventtime import BoundedDelay, Rule
+from tidemark.operators.reduce import Combine
 from tidemark.operators.text import tokenize
+from tidemark.sources.counting import count_from
 from tidemark.sources.results import read_results
 from tidemark.sources.text import stream_lines, stream_text
 from tidemark.streaming import stateful
 from tidemark.streaming.carried import CarriedBuffers, CarriedCountWindows, CarriedRunningTotals
-from tidemark.streaming.events import ingest_stream, stream_event_lines
+from tidemark.streaming.events import EVENT_LINE_SCHEMA, ingest_stream, stream_event_lines
 from tidemark.streaming.jobs import start_batches, start_files
+from tidemark.streaming.ranking import LiveRanking
+from tidemark.streaming.reduced import LiveReduce
 from tidemark.streaming.sinks import UpsertLog
-from tidemark.streaming.windows import live_window_counts, window_settings
+from tidemark.streaming.watermarks import WatermarkLog, same_form
+from tidemark.streaming.windows import live_window_counts, time_shift_ms, window_settings
 
 KEYED_VALUES_SCHEMA = "seq bigint, key bigint, value bigint, arrived_at timestamp"
 SINK_RECORDS_SCHEMA = "seq bigint, shard int, key string, value int, arrived_at timestamp"
@@ -97,13 +105,47 @@ def start_live_windows(
     events = ingest_stream(lines).where(F.col("valid"))
     parsed = parse_event_line(F.col("value"))
     markers = lines.where(parsed.valid).select(
-        parsed.event_ms.alias("event_ms"), parsed.key.alias("key")
+        "seq", "arrived_at", parsed.event_ms.alias("event_ms"), parsed.key.alias("key")
     )
     counts = live_window_counts(events, rule, size_ms, marker_source=markers)
     settings = {**window_settings(rule), **_partitions(state_partitions)}
     return start_files(counts, results_dir, checkpoint, trigger=trigger, settings=settings)
 
 
+def follow_live_windows(
+    spark: SparkSession,
+    lines_dir: str,
+    results_dir: str,
+    checkpoint: str,
+    trace_dir: str,
+    rule: Rule,
+    size_ms: int,
+    trigger: dict | None = None,
+    state_partitions: int | None = None,
+) -> None:
+    """Run ``start_live_windows`` to its end and record its watermark after each file in ``trace_dir``."""
+    log = WatermarkLog(checkpoint, trace_dir)
+    # What a run that crashed has left must be saved before new micro-batches push it out.
+    log.record()
+    log.follow(start_live_windows(spark, lines_dir, results_dir, checkpoint, rule, size_ms, trigger, state_partitions))
+
+
+def watermark_trace(spark: SparkSession, lines_dir: str, checkpoint: str, trace_dir: str, size_ms: int) -> DataFrame:
+    """``file_name, first_seq, watermark_ms`` for every file that the followed window job has read.
+
+    ``first_seq`` is the file's smallest ``seq``.  The watermark is null until a
+    valid line has come.
+    """
+    marks = WatermarkLog(checkpoint, trace_dir).by_file(spark)
+    lines = spark.read.schema(EVENT_LINE_SCHEMA).json(lines_dir)
+    files = lines.groupBy(same_form(F.col("_metadata.file_path")).alias("file_path")).agg(
+        F.min("file_name").alias("file_name"), F.min("seq").alias("first_seq")
+    )
+    # The job's own times are shifted, and Spark's watermark starts at 0.
+    watermark = F.when(F.col("watermark_ms") > 0, F.col("watermark_ms") - time_shift_ms(size_ms) - 1)
+    return files.join(marks, "file_path").select("file_name", "first_seq", watermark.alias("watermark_ms"))
+
+
 def late_drop_count(
     spark: SparkSession, staged_dir: str, results_dir: str, rule: BoundedDelay, size_ms: int
 ) -> DataFrame:
@@ -376,3 +418,83 @@ def start_buffered_sink_split(
     records = stream_table(spark, records_dir, SINK_RECORDS_SCHEMA, max_files_per_trigger)
     handler = CarriedBuffers(results_dir, state_dir, threshold, compact_every=compact_every)
     return start_batches(records, handler, checkpoint, output_mode="append", trigger=trigger)
+
+
+def start_counters(
+    spark: SparkSession,
+    resumed: DataFrame,
+    results_dir: str,
+    checkpoint: str,
+    values: int,
+    per_batch: int,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Count up from every task's ``resume_offset``, each value appended once.
+
+    Every task ends after ``values`` values.  The checkpoint holds each task's next
+    offset, so a restart goes on from there and ignores ``resumed``.
+    """
+    counted = count_from(spark, resumed, values, per_batch)
+    return start_files(counted, results_dir, checkpoint, trigger=trigger or {"processingTime": "0 seconds"})
+
+
+def top_words_by_hour(table_dir: str, size: int = 10) -> LiveRanking:
+    """The table that ``start_top_words`` keeps."""
+    return LiveRanking(table_dir, ["hour_start"], "word", size)
+
+
+def start_top_words(
+    spark: SparkSession,
+    lines_dir: str,
+    table_dir: str,
+    checkpoint: str,
+    size: int = 10,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    """The most frequent words of every hour (UTC) in which lines arrived, however late their file.
+
+    Reads JSON lines holding ``arrived_at`` and ``value``.
+    """
+    lines = stream_event_lines(spark, lines_dir, max_files_per_trigger)
+    tokens = tokenize(lines.withColumn("hour_start", hour_start(F.col("arrived_at"))), "value", keep=("hour_start",))
+    counts = tokens.groupBy("hour_start", "word").agg(F.count("*").alias("count"))
+    return start_batches(
+        counts, top_words_by_hour(table_dir, size), checkpoint, trigger=trigger, settings=_partitions(state_partitions)
+    )
+
+
+def start_reduced_hours(
+    spark: SparkSession,
+    values_dir: str,
+    table_dir: str,
+    checkpoint: str,
+    single: Sequence[Column],
+    combine: Combine,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = 1,
+) -> StreamingQuery:
+    """Values per key and arrival hour (UTC), reduced in order of arrival by ``combine``.
+
+    ``single`` gives the partial result of one row, ``combine`` that of two
+    neighbouring stretches (see ``operators.reduce``).  Null values are left out.
+    """
+    values = stream_table(spark, values_dir, KEYED_VALUES_SCHEMA, max_files_per_trigger).where("value is not null")
+    rows = values.select(hour_start(F.col("arrived_at")).alias("hour_start"), "key", "seq", *single)
+    handler = LiveReduce(table_dir, ["hour_start", "key"], combine, "seq")
+    return start_batches(rows, handler, checkpoint, output_mode="append", trigger=trigger)
+
+
+def start_value_candles(
+    spark: SparkSession, values_dir: str, table_dir: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Candles of every key and hour; read them with ``value_candles``."""
+    single = single_candle(F.col("value"))
+    return start_reduced_hours(spark, values_dir, table_dir, checkpoint, single, combine_candles, trigger)
+
+
+def value_candles(spark: SparkSession, table_dir: str) -> DataFrame:
+    """``hour_start, key, open, high, low, close, max_fall`` as ``start_value_candles`` keeps them."""
+    table = UpsertLog(table_dir, ["hour_start", "key"]).latest(spark)
+    return table.withColumn("max_fall", max_fall(F.col("fall_bits"))).drop("fall_bits")

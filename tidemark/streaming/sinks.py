@@ -3,7 +3,7 @@
 Update-mode aggregations emit, per micro-batch, the new value of every key
 that changed.  ``UpsertLog`` appends each batch's revisions to a Parquet
 folder partitioned by batch id; writing a batch replaces that batch's
-partition, so a batch re-run after a failure leaves exactly one copy.  The
+folder, even by no rows, so a batch re-run after a failure leaves exactly one copy.  The
 table is the latest revision per key (``latest``), one grouped ``max_by``.
 
 ``compact`` writes the table as of a batch into a new snapshot folder; later
@@ -66,13 +66,11 @@ class UpsertLog:
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """``foreachBatch`` handler: store the batch's revisions under its id."""
-        (
-            batch.withColumn(BATCH_COL, F.lit(int(batch_id)).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH_COL)
-            .parquet(self.log_path)
-        )
+        batch.write.mode("overwrite").parquet(f"{self.log_path}/{BATCH_COL}={int(batch_id)}")
+
+    def has_batches_before(self, batch_id: int) -> bool:
+        """Whether any batch before ``batch_id`` was written."""
+        return any(b < batch_id for b in _partition_values(self.log_path, BATCH_COL))
 
     def _snapshots(self) -> list[int]:
         """Batches up to which a finished snapshot exists; interrupted ones don't count."""
@@ -98,9 +96,17 @@ class UpsertLog:
         )
         return base.unionByName(log.where(F.col(BATCH_COL) > newest))
 
-    def latest(self, spark: SparkSession, through: int | None = None) -> DataFrame:
-        """The table: for every key, its row from the latest batch that revised it."""
+    def latest(self, spark: SparkSession, through: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The table: for every key, its row from the latest batch that revised it.
+
+        ``only`` restricts it to the keys of a small table.  Files whose range of
+        the first key lies outside theirs are then not read, so with windows as
+        keys the cost does not grow with the table's past.
+        """
         revisions = self._revisions(spark, through)
+        if only is not None:
+            low, high = only.agg(F.min(self.keys[0]), F.max(self.keys[0])).first()
+            revisions = revisions.where(F.col(self.keys[0]).between(low, high)).join(only, self.keys, "left_semi")
         values = [c for c in revisions.columns if c not in self.keys and c != BATCH_COL]
         newest = F.max_by(F.struct(*[F.col(c) for c in values]), F.col(BATCH_COL)).alias("_row")
         return revisions.groupBy(*self.keys).agg(newest).select(
