@@ -51,9 +51,11 @@ def test_large_text_file_is_read_in_portions(spark, tmp_path):
         read = read_text(spark, str(tmp_path))
         assert read.rdd.getNumPartitions() > 5
         got = sorted(r["value"] for r in read.collect())
+        numbered = rows(read_lines(spark, str(tmp_path)))
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert got == sorted(line.removesuffix("\r") for line in lines)
+    assert numbered == [("one.txt", i + 1, line.removesuffix("\r")) for i, line in enumerate(lines)]
 
 
 def test_counter_continues_like_the_restarted_source(spark):

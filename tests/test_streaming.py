@@ -17,7 +17,6 @@ from tidemark.operators.eventtime import BoundedDelay, Markers
 from tidemark.plans import live
 from tidemark.sources.counter import counter_range, counter_stream
 from tidemark.sources.results import read_results
-from tidemark.sources.text import stream_lines
 from tidemark.streaming.jobs import run_to_end, start_files
 from tidemark.streaming.sinks import UpsertLog
 
@@ -144,10 +143,10 @@ def test_text_stream_resumes_without_rereading(spark):
     inbox, out, ck = f"{root}/in", f"{root}/out", f"{root}/ck"
     os.makedirs(inbox)
     deliver(inbox, "d/one.txt", "x y\r\n\nz\n")
-    run_to_end(start_files(stream_lines(spark, inbox), out, ck))
+    run_to_end(live.start_text_lines(spark, inbox, out, ck))
     deliver(inbox, "d/two.txt", "last")
-    run_to_end(start_files(stream_lines(spark, inbox), out, ck))
-    assert rows(read_results(spark, out)) == [
+    run_to_end(live.start_text_lines(spark, inbox, out, ck))
+    assert rows(read_results(spark, out), ["file_name", "line_no", "value"]) == [
         ("d/one.txt", 1, "x y"), ("d/one.txt", 2, ""), ("d/one.txt", 3, "z"), ("d/two.txt", 1, "last")
     ]
 

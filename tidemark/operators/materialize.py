@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 
 from tidemark.session import ensure_checkpoint_dir
 
-# Largest number of rows of a side that a join may broadcast.
+# Largest number of rows, and of estimated bytes, of a side that a join may broadcast.
 BROADCAST_ROW_LIMIT = 1_000_000
+BROADCAST_BYTE_LIMIT = 16 << 20
+# A value's bytes with their share of a row's overhead; nested values and texts are assumed to be short.
+VALUE_BYTES = {"long": 8, "integer": 8, "double": 8, "timestamp": 8, "boolean": 8, "string": 40}
+NESTED_BYTES = 200
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -32,12 +36,14 @@ def join_by_size(
     small_rows: int | None = None,
     limit_rows: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
-    """Join ``big`` with ``small``, broadcasting ``small`` only when its row count is checked.
+    """Join ``big`` with ``small``, broadcasting ``small`` only when its size is checked.
 
     ``small`` should be materialised (see ``materialize``) so that counting it
-    costs little.  Beyond ``limit_rows`` the join stays a shuffle join, which
+    costs little.  Beyond ``limit_rows``, or a size in bytes estimated from its
+    columns, the join stays a shuffle join, which
     adaptive execution may still split for skewed keys.
     """
     rows = small.count() if small_rows is None else small_rows
-    side = F.broadcast(small) if rows <= limit_rows else small
+    width = sum(VALUE_BYTES.get(f.dataType.typeName(), NESTED_BYTES) for f in small.schema)
+    side = F.broadcast(small) if rows <= limit_rows and rows * width <= BROADCAST_BYTE_LIMIT else small
     return big.join(side, on=on, how=how)

@@ -32,14 +32,14 @@ from tidemark.operators.reduce import Combine
 from tidemark.operators.text import tokenize
 from tidemark.sources.counting import count_from
 from tidemark.sources.results import read_results
-from tidemark.sources.text import stream_lines, stream_text
+from tidemark.sources.text import number_lines, stream_lines, stream_text
 from tidemark.streaming import stateful
 from tidemark.streaming.carried import CarriedBuffers, CarriedCountWindows, CarriedRunningTotals
 from tidemark.streaming.events import EVENT_LINE_SCHEMA, ingest_stream, stream_event_lines
 from tidemark.streaming.jobs import start_batches, start_files
 from tidemark.streaming.ranking import LiveRanking
 from tidemark.streaming.reduced import LiveReduce
-from tidemark.streaming.sinks import UpsertLog
+from tidemark.streaming.sinks import UpsertLog, write_batch
 from tidemark.streaming.watermarks import WatermarkLog, same_form
 from tidemark.streaming.windows import live_window_counts, time_shift_ms, window_settings
 
@@ -309,9 +309,16 @@ def start_text_lines(
     trigger: dict | None = None,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Lines of the text files arriving in ``text_dir``, each appended once."""
+    """Numbered lines of the text files arriving in ``text_dir``, each delivered once.
+
+    Read the folder ``results_dir`` for ``file_name, line_no, value``.
+    """
     lines = stream_lines(spark, text_dir, max_files_per_trigger)
-    return start_files(lines, results_dir, checkpoint, trigger=trigger, settings=_partitions(state_partitions))
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        write_batch(number_lines(batch), results_dir, batch_id)
+
+    return start_batches(lines, deliver, checkpoint, output_mode="append", trigger=trigger, settings=_partitions(state_partitions))
 
 
 def start_word_counts(

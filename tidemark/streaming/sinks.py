@@ -49,6 +49,11 @@ def _partition_values(path: str, column: str) -> list[int]:
     return sorted(values)
 
 
+def write_batch(batch: DataFrame, path: str, batch_id: int) -> None:
+    """Write a micro-batch to its own folder below ``path``; repeating it replaces what it wrote before."""
+    batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH_COL}={int(batch_id)}")
+
+
 class UpsertLog:
     """A revision log at ``path`` whose table is the latest row per ``keys``."""
 
@@ -66,7 +71,7 @@ class UpsertLog:
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """``foreachBatch`` handler: store the batch's revisions under its id."""
-        batch.write.mode("overwrite").parquet(f"{self.log_path}/{BATCH_COL}={int(batch_id)}")
+        write_batch(batch, self.log_path, batch_id)
 
     def has_batches_before(self, batch_id: int) -> bool:
         """Whether any batch before ``batch_id`` was written."""
