@@ -38,6 +38,7 @@ from tidemark.operators.eventtime import (
 from tidemark.operators.events import rejected_lines, valid_events, valid_lines
 from tidemark.operators.lateness import closed_window_totals, delays_for_late_share
 from tidemark.operators.materialize import materialize
+from tidemark.operators.sessions import sessions
 from tidemark.operators.sketches import frequent_items
 from tidemark.session import results_dir, scratch_dir
 from tidemark.sources.results import read_results, write_results
@@ -50,6 +51,8 @@ BOUNDED = BoundedDelay(DELAY_MS)
 SEEDED = BoundedDelay(DELAY_MS, initial_max_ms=0)
 MARKERS = Markers(("a", "b"))
 LAG_LIMIT_MS = 3_000
+# Silence after which a key's next event opens a new session.
+SILENCE_MS = 1_800_000
 # Shares of late arrivals, per thousand, for which a delay is looked up.
 LATE_LIMITS_PER_MILLE = (0, 1, 10, 20)
 
@@ -168,6 +171,11 @@ def event_key_counts(spark: SparkSession, root: str) -> DataFrame:
     return events.groupBy("key").agg(F.count("*").alias("count"))
 
 
+def event_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Every key's events split into sessions where it was silent for more than 30 minutes."""
+    return sessions(valid_events(_lines(spark, root)), SILENCE_MS)
+
+
 def bounded_windows(spark: SparkSession, root: str) -> DataFrame:
     """Windows closed by the 3 s bounded-delay watermark, written to a result folder."""
     return _window_job(spark, root, "bounded_windows", BOUNDED)

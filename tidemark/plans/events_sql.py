@@ -139,6 +139,17 @@ EVENT_KEY_COUNTS_SQL = _with(_ARRIVALS) + """
 SELECT key, count(*) AS count FROM valid GROUP BY key
 """
 
+EVENT_SESSIONS_SQL = _with(_ARRIVALS) + """,
+gaps AS (
+    SELECT key, ms, ms::HUGEINT - lag(ms) OVER (PARTITION BY key ORDER BY ms) AS gap FROM valid
+),
+numbered AS (
+    SELECT key, ms, count(*) FILTER (WHERE gap IS NULL OR gap > 1800000)
+                        OVER (PARTITION BY key ORDER BY ms ROWS UNBOUNDED PRECEDING) AS session
+    FROM gaps
+)
+SELECT key, min(ms) AS start_ms, max(ms) AS end_ms, count(*) AS count FROM numbered GROUP BY key, session
+"""
 BOUNDED_WINDOWS_SQL = _windows_of(_BOUNDED, "'emitted'")
 BOUNDED_LATE_ROWS_SQL = _late_of(_BOUNDED)
 BOUNDED_PENDING_WINDOWS_SQL = _windows_of(_BOUNDED, "'pending'")

@@ -40,6 +40,7 @@ from tidemark.streaming.jobs import start_batches, start_files
 from tidemark.streaming.ranking import LiveRanking
 from tidemark.streaming.reduced import LiveReduce
 from tidemark.streaming.sinks import UpsertLog, write_batch
+from tidemark.streaming.spikes import STATE_STORE, live_spikes
 from tidemark.streaming.watermarks import WatermarkLog, same_form
 from tidemark.streaming.windows import live_window_counts, time_shift_ms, window_settings
 
@@ -505,3 +506,17 @@ def value_candles(spark: SparkSession, table_dir: str) -> DataFrame:
     """``hour_start, key, open, high, low, close, max_fall`` as ``start_value_candles`` keeps them."""
     table = UpsertLog(table_dir, ["hour_start", "key"]).latest(spark)
     return table.withColumn("max_fall", max_fall(F.col("fall_bits"))).drop("fall_bits")
+
+
+def start_value_spikes(
+    spark: SparkSession,
+    values_dir: str,
+    alerts_dir: str,
+    checkpoint: str,
+    window: int = 10,
+    trigger: dict | None = None,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Values more than ``window`` times as large as their key's last ``window`` ones on average, appended once."""
+    found = live_spikes(stream_table(spark, values_dir, KEYED_VALUES_SCHEMA), window)
+    return start_files(found, alerts_dir, checkpoint, trigger=trigger, settings=STATE_STORE | _partitions(state_partitions))
