@@ -12,18 +12,14 @@ summary with one row per ``(key, range)`` carries the totals of earlier ranges,
 and each row adds the carry of its range.  This is the classic two-level
 parallel prefix scan:
 
-0. With one key column, only hot keys take the range split: Spark's
-   frequent-items summary (at most ``2 n`` candidates, a fixed bound) finds
-   the keys holding at least ``1 / (2 n)`` of the rows; all other keys use a
-   plain keyed window.  A missed or false candidate changes only the route a
-   key takes, never its result.
-1. One pass computes ``n - 1`` range bounds with ``percentile_approx`` (the
-   driver receives ``n - 1`` numbers, a size fixed by ``n``).
-2. Rows are hash-partitioned once by ``(key, range)``.  The local window and the
-   per-range summary both read that one exchange.
-3. The summary gets an exclusive running combine per key, ordered by range,
-   and is joined back on ``(key, range)``.  Without keys it has ``n`` rows and
-   is broadcast.
+1. One pass over the input counts the rows of each key and finds ``n - 1`` range
+   bounds with ``percentile_approx``.  With one key column, only hot keys, which hold at
+   least ``1 / (2 n)`` of the rows, are cut into ranges; every other key is one range.  The
+   driver receives the bounds and at most ``2 n`` keys, a size fixed by ``n``.
+2. Rows are hash-partitioned once by ``(key, range)``, and a window runs over each.
+3. A summary of the keys that were cut gets an exclusive running combine per key,
+   ordered by range, and is joined back on ``(key, range)``, where the rows already are.
+   Without keys it has ``n`` rows and is broadcast.
 
 Supported combines are ``sum``, ``count``, ``min`` and ``max``; ``min`` and
 ``max`` also work on structs, which carries a whole row (such as the arrival
@@ -37,7 +33,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 RANGE_COL = "_range"
@@ -68,38 +64,26 @@ def default_ranges(df: DataFrame) -> int:
     return max(1, 4 * parts)
 
 
-def add_order_range(
-    df: DataFrame,
-    by: str | Column,
-    ranges: int,
-    name: str = RANGE_COL,
-    relative_error: float | None = None,
-) -> DataFrame:
-    """Add column ``name``: which of about ``ranges`` equal-sized ranges of ``by`` a row is in.
+def _bounds(by: Column, ranges: int) -> Column:
+    """Approximate quantiles that cut ``by`` into ``ranges`` ranges of about equally many rows."""
+    probs = [i / ranges for i in range(1, ranges)]
+    return F.percentile_approx(by.cast("double"), probs, max(10_000, 20 * ranges)).alias("bounds")
+
+
+def _order_range(df: DataFrame, by: Column, bounds: Sequence[float] | None) -> DataFrame:
+    """Add ``RANGE_COL``: the number of the range between ``bounds`` that a row is in.
 
-    The ranges are contiguous and ordered: a larger ``by`` never gets a smaller
-    range number.  Bounds come from approximate quantiles, so ranges hold about
-    the same number of rows however the values are spread.
+    A larger ``by`` never gets a smaller range number.
     """
-    by_col = F.col(by) if isinstance(by, str) else by
-    if ranges <= 1:
-        return df.withColumn(name, F.lit(0))
-    probe = "_range_probe"
-    with_probe = df.withColumn(probe, by_col.cast("double"))
-    accuracy = int(max(10_000, 20 * ranges) if relative_error is None else 1 / relative_error)
-    probs = [i / ranges for i in range(1, ranges)]
-    bounds = with_probe.agg(F.percentile_approx(probe, probs, accuracy).alias("b")).first()["b"]
-    splits = sorted({b for b in (bounds or []) if b is not None and math.isfinite(b)})
+    splits = sorted({b for b in bounds or [] if b is not None and math.isfinite(b)})
     if not splits:
-        return df.withColumn(name, F.lit(0))
+        return df.withColumn(RANGE_COL, F.lit(0))
+    probe = "_range_probe"
     bucketizer = Bucketizer(
-        splits=[-math.inf, *splits, math.inf],
-        inputCol=probe,
-        outputCol=name,
-        handleInvalid="keep",
+        splits=[-math.inf, *splits, math.inf], inputCol=probe, outputCol=RANGE_COL, handleInvalid="keep"
     )
-    out = bucketizer.transform(with_probe)
-    return out.withColumn(name, F.col(name).cast("int")).drop(probe)
+    out = bucketizer.transform(df.withColumn(probe, by.cast("double")))
+    return out.withColumn(RANGE_COL, F.col(RANGE_COL).cast("int")).drop(probe)
 
 
 def _local(kind: str, value: Column) -> Column:
@@ -156,38 +140,42 @@ def running_aggregate(
                 for a in aggregates
             ],
         )
+    by = F.col(range_by) if isinstance(range_by, str) else range_by
     if len(keys) == 1:
-        hot = hot_keys(df, keys[0], 1 / (2 * n))
+        hot, bounds = _hot_keys(df, keys[0], by, n)
         if not hot:
             return running_aggregate(df, keys, order, range_by, aggregates, ranges=1)
-        is_hot = F.col(keys[0]).isin(hot)
-        cold = running_aggregate(df.where(~is_hot | is_hot.isNull()), keys, order, range_by, aggregates, ranges=1)
-        split = _range_split(df.where(is_hot), keys, order, range_by, aggregates, n)
-        return cold.unionByName(split)
-    return _range_split(df, keys, order, range_by, aggregates, n)
+        is_hot = F.coalesce(F.col(keys[0]).isin(hot), F.lit(False))
+        ranged = _order_range(df, by, bounds).withColumn(RANGE_COL, F.when(is_hot, F.col(RANGE_COL)).otherwise(0))
+        return _range_split(df.columns, ranged, ranged.where(is_hot), keys, order, aggregates)
+    ranged = _order_range(df, by, df.agg(_bounds(by, n)).first()["bounds"])
+    return _range_split(df.columns, ranged, ranged, keys, order, aggregates)
 
 
-def hot_keys(df: DataFrame, key: str, min_share: float) -> list:
-    """Keys holding at least ``min_share`` of the rows; there are at most ``1 / min_share``."""
-    least = max(1.0, df.count() * min_share)
-    found = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_rows")).where(F.col("_rows") >= least)
-    return [r[0] for r in found.select(key).collect()]
+def _hot_keys(df: DataFrame, key: str, by: Column, ranges: int) -> tuple[list, list[float] | None]:
+    """Keys holding at least ``1 / (2 * ranges)`` of the rows, and the bounds of the ranges, in one pass."""
+    seen = Observation()
+    watched = df.observe(seen, F.count("*").alias("rows"), _bounds(by, ranges))
+    counts = watched.groupBy(key).agg(F.count("*").alias("_rows")).where(F.col(key).isNotNull())
+    largest = counts.orderBy(F.desc("_rows")).limit(2 * ranges).collect()
+    least = max(1.0, seen.get["rows"] / (2 * ranges))
+    return [r[key] for r in largest if r["_rows"] >= least], seen.get["bounds"]
 
 
 def _range_split(
-    df: DataFrame,
+    columns: list[str],
+    ranged: DataFrame,
+    cut: DataFrame,
     keys: list[str],
     order: Sequence[Column],
-    range_by: str | Column,
     aggregates: Sequence[Running],
-    n: int,
 ) -> DataFrame:
-    ranged = add_order_range(df, range_by, n)
+    """Scan each ``(key, range)`` and add the totals of earlier ranges of the rows in ``cut``."""
     # One struct column carries all keys: struct equality treats null fields as
     # equal, so the carry join stays a plain equi-join on the shuffle keys.
     group_cols = [KEY_COL, RANGE_COL] if keys else [RANGE_COL]
     if keys:
-        ranged = ranged.withColumn(KEY_COL, F.struct(*[F.col(k) for k in keys]))
+        ranged, cut = (d.withColumn(KEY_COL, F.struct(*[F.col(k) for k in keys])) for d in (ranged, cut))
     shuffled = ranged.repartition(*[F.col(c) for c in group_cols])
 
     local_w = (
@@ -200,7 +188,7 @@ def _range_split(
     )
 
     # Totals per (key, range) aggregate map-side before their own small shuffle.
-    totals = ranged.groupBy(*group_cols).agg(
+    totals = cut.groupBy(*group_cols).agg(
         *[_local(a.kind, a.value).alias(f"_total_{a.name}") for a in aggregates]
     )
     carry_w = Window.orderBy(RANGE_COL).rowsBetween(Window.unboundedPreceding, -1)
@@ -221,7 +209,7 @@ def _range_split(
     cond = [local[c] == carries[f"_carry_key_{c}"] for c in group_cols]
     joined = local.join(carries, on=cond, how="left")
     return joined.select(
-        *[local[c] for c in df.columns],
+        *[local[c] for c in columns],
         *[
             _combine(a.kind, joined[f"_local_{a.name}"], joined[f"_carry_{a.name}"]).alias(a.name)
             for a in aggregates
