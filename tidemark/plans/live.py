@@ -34,13 +34,14 @@ from tidemark.sources.counting import count_from
 from tidemark.sources.results import read_results
 from tidemark.sources.text import number_lines, stream_lines, stream_text
 from tidemark.streaming import stateful
+from tidemark.streaming.arrivals import distinct_arrivals
 from tidemark.streaming.carried import CarriedBuffers, CarriedCountWindows, CarriedRunningTotals
-from tidemark.streaming.events import EVENT_LINE_SCHEMA, ingest_stream, stream_event_lines
-from tidemark.streaming.jobs import start_batches, start_files
+from tidemark.streaming.events import EVENT_LINE_SCHEMA, ingest_stream, parse_arrivals, stream_event_lines
+from tidemark.streaming.jobs import STATE_STORE, start_batches, start_files
 from tidemark.streaming.ranking import LiveRanking
 from tidemark.streaming.reduced import LiveReduce
 from tidemark.streaming.sinks import UpsertLog, write_batch
-from tidemark.streaming.spikes import STATE_STORE, live_spikes
+from tidemark.streaming.spikes import live_spikes
 from tidemark.streaming.watermarks import WatermarkLog, same_form
 from tidemark.streaming.windows import live_window_counts, time_shift_ms, window_settings
 
@@ -79,12 +80,15 @@ def start_event_ingest(
     max_files_per_trigger: int | None = None,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Stage relayed event lines, copies removed, each flagged valid or not."""
+    """Stage relayed event lines, copies removed, each flagged valid or not.
+
+    Without a ``redelivery_horizon`` copies are recognised however late they come;
+    the state holds intervals of ``seq``, so it stays small.
+    """
     lines = stream_event_lines(spark, lines_dir, max_files_per_trigger=max_files_per_trigger)
-    parsed = ingest_stream(lines, redelivery_horizon)
-    return start_files(
-        parsed, staged_dir, checkpoint, trigger=trigger, settings=_partitions(state_partitions)
-    )
+    parsed = ingest_stream(lines, redelivery_horizon) if redelivery_horizon else parse_arrivals(distinct_arrivals(lines))
+    settings = STATE_STORE | _partitions(state_partitions)
+    return start_files(parsed, staged_dir, checkpoint, trigger=trigger, settings=settings)
 
 
 def start_live_windows(

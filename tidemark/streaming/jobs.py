@@ -18,6 +18,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 SINGLE_OPERATOR_KEY = "spark.sql.streaming.statefulOperator.allowMultiple"
 WATERMARK_POLICY_KEY = "spark.sql.streaming.multipleWatermarkPolicy"
+# Queries that keep lists or values per key in their own state need this store.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+}
 
 
 @contextmanager

@@ -15,11 +15,6 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from tidemark.session import ship_package
 
-# List state needs this store.
-STATE_STORE = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-}
-
 
 def spikes(values: np.ndarray, before: list[int], window: int) -> np.ndarray:
     """Which values are larger in size than the ``window`` values before them together.
@@ -58,7 +53,8 @@ def live_spikes(values: DataFrame, window: int = 10) -> DataFrame:
 
     Keys with fewer than ``window`` earlier values have no spikes; null values are
     left out.  ``seq`` must rise from one micro-batch to the next.  One task takes
-    the values that a key has in a micro-batch.  Start the query with ``STATE_STORE``.
+    the values that a key has in a micro-batch.  Start the query with
+    ``tidemark.streaming.jobs.STATE_STORE``.
     """
     ship_package(values.sparkSession)
     return (
