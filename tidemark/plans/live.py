@@ -52,6 +52,8 @@ TEXT_LINES_SCHEMA = (
 )
 
 
+# Micro-batches after which an upserted table is written anew as a whole.
+COMPACT_EVERY = 50
 # Windows beyond the range of timestamps differ only in their milliseconds.
 TUMBLING_COUNT_KEYS = ["window_start_ms", "key"]
 
@@ -185,7 +187,7 @@ def start_event_key_counts(
     events = ingest_stream(lines, redelivery_horizon).where(F.col("valid"))
     counts = events.groupBy("key").agg(F.count("*").alias("count"))
     return start_batches(
-        counts, UpsertLog(table_dir, ["key"]).write_batch, checkpoint, trigger=trigger,
+        counts, UpsertLog(table_dir, ["key"], COMPACT_EVERY).write_batch, checkpoint, trigger=trigger,
         settings=_partitions(state_partitions),
     )
 
@@ -212,7 +214,7 @@ def start_tumbling_counts(
         "key",
         "count",
     )
-    log = UpsertLog(table_dir, TUMBLING_COUNT_KEYS)
+    log = UpsertLog(table_dir, TUMBLING_COUNT_KEYS, COMPACT_EVERY)
     return start_batches(out, log.write_batch, checkpoint, trigger=trigger, settings=_partitions(state_partitions))
 
 
@@ -230,7 +232,7 @@ def start_keyed_sums(
         F.sum("value").cast("bigint").alias("total"), F.count("*").alias("rows")
     )
     return start_batches(
-        totals, UpsertLog(table_dir, ["key"]).write_batch, checkpoint, trigger=trigger,
+        totals, UpsertLog(table_dir, ["key"], COMPACT_EVERY).write_batch, checkpoint, trigger=trigger,
         settings=_partitions(state_partitions),
     )
 
@@ -341,7 +343,7 @@ def start_word_counts(
     tokens = tokenize(lines, "value", keep=(), normalize=normalize)
     counts = tokens.groupBy("word").agg(F.count("*").alias("count"))
     return start_batches(
-        counts, UpsertLog(table_dir, ["word"]).write_batch, checkpoint, trigger=trigger,
+        counts, UpsertLog(table_dir, ["word"], COMPACT_EVERY).write_batch, checkpoint, trigger=trigger,
         settings=_partitions(state_partitions),
     )
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.materialize import join_by_size, materialize
 from tidemark.operators.scan import Running, running_aggregate
-from tidemark.streaming.sinks import BATCH_COL, UpsertLog, _partition_values
+from tidemark.streaming.sinks import UpsertLog, write_batch
 
 
 class CarriedRunningTotals:
@@ -50,17 +50,16 @@ class CarriedRunningTotals:
         compact_every: int = 20,
     ):
         self.results_dir = results_dir.rstrip("/")
-        self.totals = UpsertLog(totals_dir, [key])
+        self.totals = UpsertLog(totals_dir, [key], compact_every)
         self.key, self.order, self.columns = key, list(order), list(columns)
         self.output, self.value = output, value
-        self.compact_every = compact_every
 
-    def carry(self, spark, batch_id: int) -> DataFrame | None:
-        """Totals per key as of the batch before ``batch_id``, or None before any."""
-        earlier = [b for b in _partition_values(self.totals.log_path, BATCH_COL) if b < batch_id]
-        if not earlier:
+    def carry(self, rows: DataFrame, batch_id: int) -> DataFrame | None:
+        """Totals of the batch's keys as of the batch before it, or None before any."""
+        if not self.totals.has_batches_before(batch_id):
             return None
-        return self.totals.latest(spark, through=batch_id - 1).select(
+        keys = rows.select(self.key).distinct()
+        return self.totals.latest(rows.sparkSession, through=batch_id - 1, only=keys).select(
             F.col(self.key), F.col("total").alias("_carry")
         )
 
@@ -80,7 +79,7 @@ class CarriedRunningTotals:
             batch_totals = rows.groupBy(self.key).agg(
                 F.coalesce(F.sum(measure), F.lit(0)).cast("bigint").alias("_batch")
             )
-            carry = self.carry(spark, batch_id)
+            carry = self.carry(rows, batch_id)
             if carry is None:
                 carry = spark.createDataFrame([], rows.select(self.key).schema).withColumn(
                     "_carry", F.lit(None).cast("bigint")
@@ -91,19 +90,11 @@ class CarriedRunningTotals:
                 *self.columns,
                 (F.col("_local") + F.coalesce(F.col("_carry"), F.lit(0))).cast("bigint").alias(self.output),
             )
-            (
-                out.withColumn(BATCH_COL, F.lit(int(batch_id)).cast("bigint"))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(BATCH_COL)
-                .parquet(self.results_dir)
-            )
+            write_batch(out, self.results_dir, batch_id)
             totals = batch_totals.select(
                 self.key, (F.col("_batch") + F.coalesce(F.col("_carry"), F.lit(0))).alias("total")
             )
             self.totals.write_batch(totals, batch_id)
-            if self.compact_every and batch_id % self.compact_every == self.compact_every - 1:
-                self.totals.compact(spark)
         finally:
             rows.unpersist()
 
@@ -129,15 +120,14 @@ class CarriedCountWindows:
         compact_every: int = 20,
     ):
         self.results_dir = results_dir.rstrip("/")
-        self.state = UpsertLog(state_dir, [key])
+        self.state = UpsertLog(state_dir, [key], compact_every)
         self.key, self.value, self.order, self.size = key, value, order, int(size)
-        self.compact_every = compact_every
 
-    def carry(self, spark, batch_id: int, schema) -> DataFrame:
-        earlier = [b for b in _partition_values(self.state.log_path, BATCH_COL) if b < batch_id]
-        if earlier:
-            return self.state.latest(spark, through=batch_id - 1)
-        return spark.createDataFrame([], schema).select(
+    def carry(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        keys = rows.select(self.key)
+        if self.state.has_batches_before(batch_id):
+            return self.state.latest(rows.sparkSession, through=batch_id - 1, only=keys.distinct())
+        return rows.sparkSession.createDataFrame([], keys.schema).select(
             self.key, F.lit(0).cast("bigint").alias("seen"), F.lit(0).cast("bigint").alias("open_sum")
         )
 
@@ -146,7 +136,7 @@ class CarriedCountWindows:
         k, size = self.key, self.size
         rows = batch.select(self.order, k, self.value).where(F.col(self.value).isNotNull()).persist()
         try:
-            carry = self.carry(spark, batch_id, rows.select(k).schema)
+            carry = self.carry(rows, batch_id)
             numbered = running_aggregate(
                 rows, [k], [F.col(self.order)], self.order, [Running("_rn", "count", F.lit(1))]
             ).join(carry, k, "left")
@@ -172,13 +162,7 @@ class CarriedCountWindows:
             averages = groups.where(F.col("n") == size).select(
                 k, "group_no", F.expr(f"total div {size}").alias("avg")
             )
-            (
-                averages.withColumn(BATCH_COL, F.lit(int(batch_id)).cast("bigint"))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(BATCH_COL)
-                .parquet(self.results_dir)
-            )
+            write_batch(averages, self.results_dir, batch_id)
             last = F.max_by(F.struct("n", "total"), "group_no")
             state = groups.groupBy(k).agg(
                 F.first("seen").alias("seen"), F.sum("new").alias("added"), last.alias("last")
@@ -189,8 +173,6 @@ class CarriedCountWindows:
             )
             self.state.write_batch(state, batch_id)
             groups.unpersist()
-            if self.compact_every and batch_id % self.compact_every == self.compact_every - 1:
-                self.state.compact(spark)
         finally:
             rows.unpersist()
 
@@ -209,13 +191,11 @@ class CarriedBuffers:
         if threshold < 1:
             raise ValueError("threshold must be at least 1")
         self.results_dir = results_dir.rstrip("/")
-        self.state = UpsertLog(state_dir, ["shard"])
+        self.state = UpsertLog(state_dir, ["shard"], compact_every)
         self.threshold = int(threshold)
-        self.compact_every = compact_every
 
     def carry(self, spark, batch_id: int) -> DataFrame:
-        earlier = [b for b in _partition_values(self.state.log_path, BATCH_COL) if b < batch_id]
-        if earlier:
+        if self.state.has_batches_before(batch_id):
             return self.state.latest(spark, through=batch_id - 1)
         schema = (
             "shard int, seen bigint, "
@@ -248,13 +228,7 @@ class CarriedBuffers:
             released = both.where(F.col("p") <= full).select(
                 "seq", "shard", "key", "value", F.expr(f"(p - 1) div {t}").alias("batch_no")
             )
-            (
-                released.withColumn(BATCH_COL, F.lit(int(batch_id)).cast("bigint"))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(BATCH_COL)
-                .parquet(self.results_dir)
-            )
+            write_batch(released, self.results_dir, batch_id)
             # Held rows per shard are fewer than the threshold: a bounded list.
             still_held = both.where(F.col("p") > full).groupBy("shard").agg(
                 F.collect_list(F.struct("seq", "key", "value", "p")).alias("held")
@@ -267,7 +241,5 @@ class CarriedBuffers:
                 ).alias("held"),
             )
             self.state.write_batch(state, batch_id)
-            if self.compact_every and batch_id % self.compact_every == self.compact_every - 1:
-                self.state.compact(spark)
         finally:
             rows.unpersist()

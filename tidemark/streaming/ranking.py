@@ -34,9 +34,8 @@ class LiveRanking:
     """``foreachBatch`` handler for revised ``*group, item, count`` rows of an update-mode count."""
 
     def __init__(self, path: str, group: Sequence[str], item: str, size: int, compact_every: int = 20):
-        self.log = UpsertLog(path, group)
+        self.log = UpsertLog(path, group, compact_every)
         self.group, self.item, self.size = list(group), item, size
-        self.compact_every = compact_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -48,8 +47,6 @@ class LiveRanking:
             before = before.select(*self.group, F.inline("ranking")).drop("rank")
             revised = revised.unionByName(before).groupBy(*self.group, self.item).agg(F.max("count").alias("count"))
         self.log.write_batch(top_items(revised, self.group, self.item, self.size), batch_id)
-        if batch_id % self.compact_every == self.compact_every - 1:
-            self.log.compact(spark)
 
     def table(self, spark) -> DataFrame:
         """``*group, rank, item, count`` as of the last micro-batch."""

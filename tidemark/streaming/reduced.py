@@ -21,9 +21,8 @@ class LiveReduce:
     """
 
     def __init__(self, path: str, keys: Sequence[str], combine: Combine, order: str, compact_every: int = 20):
-        self.log = UpsertLog(path, keys)
+        self.log = UpsertLog(path, keys, compact_every)
         self.keys, self.combine, self.order = list(keys), combine, order
-        self.compact_every = compact_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -34,5 +33,3 @@ class LiveReduce:
             both = before.withColumn("_age", F.lit(0)).unionByName(reduced.withColumn("_age", F.lit(1)))
             reduced = reduce_groups(both, self.keys, self.combine, "_age")
         self.log.write_batch(reduced, batch_id)
-        if batch_id % self.compact_every == self.compact_every - 1:
-            self.log.compact(spark)

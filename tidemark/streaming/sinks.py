@@ -7,9 +7,9 @@ folder, even by no rows, so a batch re-run after a failure leaves exactly one co
 table is the latest revision per key (``latest``), one grouped ``max_by``.
 
 ``compact`` writes the table as of a batch into a new snapshot folder; later
-reads start from the newest snapshot and only scan the batches after it
-(partition pruning on the batch id), so reads stay cheap on long-running jobs.
-Snapshots are new folders; nothing is deleted.
+reads start from the newest snapshot and open only the folders of the batches
+after it, so reads stay cheap on long-running jobs; ``compact_every`` does so
+regularly.  Snapshots are new folders; nothing is deleted.
 """
 
 from __future__ import annotations
@@ -55,11 +55,15 @@ def write_batch(batch: DataFrame, path: str, batch_id: int) -> None:
 
 
 class UpsertLog:
-    """A revision log at ``path`` whose table is the latest row per ``keys``."""
+    """A revision log at ``path`` whose table is the latest row per ``keys``.
 
-    def __init__(self, path: str, keys: Sequence[str]):
+    With ``compact_every``, each so many batches written are compacted.
+    """
+
+    def __init__(self, path: str, keys: Sequence[str], compact_every: int | None = None):
         self.path = path.rstrip("/")
         self.keys = list(keys)
+        self.compact_every = compact_every
 
     @property
     def log_path(self) -> str:
@@ -72,6 +76,8 @@ class UpsertLog:
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """``foreachBatch`` handler: store the batch's revisions under its id."""
         write_batch(batch, self.log_path, batch_id)
+        if self.compact_every and batch_id % self.compact_every == self.compact_every - 1:
+            self.compact(batch.sparkSession)
 
     def has_batches_before(self, batch_id: int) -> bool:
         """Whether any batch before ``batch_id`` was written."""
@@ -87,19 +93,21 @@ class UpsertLog:
         return [n for n, mark in zip(found, marks, strict=True) if filesystem.get_file_info(mark).type == fs.FileType.File]
 
     def _revisions(self, spark: SparkSession, through: int | None = None) -> DataFrame:
-        snapshots = self._snapshots()
-        if through is not None:
-            snapshots = [s for s in snapshots if s <= through]
-        log = spark.read.parquet(self.log_path)
-        if through is not None:
-            log = log.where(F.col(BATCH_COL) <= through)
-        if not snapshots:
+        def until(batches: list[int]) -> list[int]:
+            return [b for b in batches if through is None or b <= through]
+
+        newest = max(until(self._snapshots()), default=None)
+        later = [b for b in until(_partition_values(self.log_path, BATCH_COL)) if newest is None or b > newest]
+        log = None
+        if later or newest is None:
+            folders = [f"{self.log_path}/{BATCH_COL}={b}" for b in later] or [self.log_path]
+            log = spark.read.option("basePath", self.log_path).parquet(*folders)
+            log = log.withColumn(BATCH_COL, F.col(BATCH_COL).cast("bigint"))
+        if newest is None:
             return log
-        newest = snapshots[-1]
-        base = spark.read.parquet(f"{self.snapshot_path}/{THROUGH_COL}={newest}").withColumn(
-            BATCH_COL, F.lit(newest).cast("bigint")
-        )
-        return base.unionByName(log.where(F.col(BATCH_COL) > newest))
+        base = spark.read.parquet(f"{self.snapshot_path}/{THROUGH_COL}={newest}")
+        base = base.withColumn(BATCH_COL, F.lit(newest).cast("bigint"))
+        return base if log is None else base.unionByName(log)
 
     def latest(self, spark: SparkSession, through: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The table: for every key, its row from the latest batch that revised it.
