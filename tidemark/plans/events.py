@@ -106,10 +106,14 @@ def _delivered(spark: SparkSession, root: str, name: str, df: DataFrame) -> Data
     return read_results(spark, path)
 
 
+def _closed_windows(spark: SparkSession, root: str, rule: Rule) -> DataFrame:
+    return _windows(window_counts(replay(spark, root, rule).classified, (EMITTED,)))
+
+
 def _window_job(spark: SparkSession, root: str, name: str, rule: Rule) -> DataFrame:
     """The whole job: invalid lines go to the quarantine, closed windows to their result folder."""
     event_line_rejects(spark, root)
-    return _delivered(spark, root, name, _windows(window_counts(replay(spark, root, rule).classified, (EMITTED,))))
+    return _delivered(spark, root, name, _closed_windows(spark, root, rule))
 
 
 def _late_rows(spark: SparkSession, root: str, rule: Rule) -> DataFrame:
