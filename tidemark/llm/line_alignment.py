@@ -1,11 +1,11 @@
 """Removal of lines that later documents share with earlier ones, by alignment.
 
-Documents that share a line are paired through it, and a patience diff aligns the
-two sequences of lines; the aligned blocks are removed from the later document.
-Each document is first paired with the first one that holds the line.  Where the
-line still stands after that, the other earlier holders are tried too, in rounds
-that each make a few pairs per holder, so a line that stands in a third of all
-documents doesn't pair each two of them at once.
+Each document is first paired through the rarest line that it shares, which tells
+best what it was copied from, and a patience diff aligns the two sequences of
+lines.  Lines that still stand, such as a common footer, pair the document with
+the first holder of each.  Common blocks that stand in another order are found
+too, so after these two steps no shared line is left, however many documents
+hold it and however often.
 """
 
 from __future__ import annotations
@@ -21,13 +21,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.hot_keys import join_split
 from tidemark.llm.texts import batch, count_words, map_batches, utf8
-from tidemark.operators.materialize import join_by_size, materialize
+from tidemark.operators.materialize import materialize
 from tidemark.session import scratch_dir
 
 LAST_ID = (1 << 63) - 1
-# A round pairs the documents where a line still stands with its holders, making about so many pairs per holder.
-PAIRS_PER_HOLDER = 4
 
 
 def line_hashes(data: bytes, min_words: int) -> np.ndarray:
@@ -98,16 +97,29 @@ def patience_align(a: Sequence[int], b: Sequence[int]) -> list[tuple[int, int]]:
 
 
 def shared_lines(later: Sequence[int], earlier: Sequence[int]) -> list[int]:
-    """Places in ``later`` of aligned blocks that hold at least one long line."""
-    drop, block, before = [], [], (-2, -2)
+    """Places in ``later`` of common blocks that hold at least one long line.
+
+    Blocks are aligned in order first; long lines left over seed blocks that moved.
+    """
+    drop, block, before = set(), [], (-2, -2)
     for pair in [*patience_align(later, earlier), (-9, -9)]:
         if pair != (before[0] + 1, before[1] + 1):
             if any(later[i] & 1 for i in block):
-                drop += block
+                drop.update(block)
             block = []
         block.append(pair[0])
         before = pair
-    return drop
+    first = {line: j for j, line in reversed(list(enumerate(earlier))) if line & 1}
+    for seed, line in enumerate(later):
+        if line not in first or seed in drop:
+            continue
+        drop.add(seed)
+        for step in (-1, 1):
+            i, j = seed + step, first[line] + step
+            while 0 <= i < len(later) and 0 <= j < len(earlier) and i not in drop and later[i] == earlier[j]:
+                drop.add(i)
+                i, j = i + step, j + step
+    return sorted(drop)
 
 
 def _hash_lines(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,42 +158,33 @@ def _stored(df: DataFrame, purpose: str) -> DataFrame:
 
 
 def _aligned_places(hashed: DataFrame) -> DataFrame:
-    """``key, dropped``: places of lines that align with an earlier document's.
-
-    Every long line is tried with its first holder, and while it stands, with all
-    others before its document.  Holders are spread over [0, 1) by a hash of their
-    id; ``tried`` is how far a line has got.
-    """
-    # Of rows with equal ids, any one serves as the earlier document.
-    owners = hashed.groupBy(F.col("id").alias("owner")).agg(F.first("lines").alias("earlier"))
-    texts = hashed.select("key", "lines").dropDuplicates(["key"])
+    """``key, dropped``: places of lines that align with an earlier document's."""
+    places = hashed.select("id", "key", F.posexplode("lines").alias("place", "line")).where("line & 1 = 1")
+    # Of rows with equal ids, any one that holds the line serves as the earlier document.
+    first = _stored(
+        places.groupBy("line")
+        .agg(F.min("id").alias("first_id"), F.min_by("key", "id").alias("owner"), F.count("*").alias("n"))
+        .where("n > 1"),
+        "line-holders",
+    )
+    shared = _stored(
+        join_split(places, first, first.select("line", "n"), "line", spread="key")
+        .where("id > first_id")
+        .select("key", "place", "owner", "n"),
+        "shared-lines",
+    )
 
     def align(pairs: DataFrame) -> DataFrame:
-        both = pairs.distinct().join(texts, "key").join(owners, "owner").select("key", "lines", "earlier")
-        return _stored(map_batches(both, _align, "key long, dropped array<int>").where(F.size("dropped") > 0), "aligned-lines")
-
-    def standing(lines: DataFrame, dropped: DataFrame) -> DataFrame:
-        gone = dropped.select("key", F.explode("dropped").alias("place")).distinct()
-        return _stored(lines.join(gone, ["key", "place"], "left_anti"), "standing-lines")
+        pairs = materialize(pairs)
+        earlier = hashed.select(F.col("key").alias("owner"), F.col("lines").alias("earlier"))
+        partners = pairs.groupBy("owner").agg(F.count("*").alias("n"))
+        both = join_split(pairs.join(hashed.select("key", "lines"), "key"), earlier, partners, "owner", spread="key")
+        return _stored(map_batches(both.select("key", "lines", "earlier"), _align, "key long, dropped array<int>"), "aligned-lines")
 
-    holders = hashed.select(F.col("id").alias("owner"), F.explode(F.array_distinct("lines")).alias("line")).where("line & 1 = 1")
-    first = holders.groupBy("line").agg(F.min("owner").alias("owner"), F.count("*").alias("n")).where("n > 1").drop("n")
-    places = hashed.select("id", "key", F.posexplode("lines").alias("place", "line")).where("line & 1 = 1")
-    shared = _stored(places.join(first, "line").where("id > owner"), "shared-lines")
-    dropped = align(shared.select("key", "owner"))
-    left = standing(shared.drop("owner").withColumn("tried", F.lit(0.0)), dropped)
-    spread = F.pmod(F.xxhash64("owner"), F.lit(1 << 20)) / (1 << 20)
-    while rows := left.count():
-        reach = left.groupBy("line").agg((F.first("tried") + PAIRS_PER_HOLDER / F.count_distinct("key")).alias("upto"))
-        left = left.join(reach, "line")
-        later = left.select("line", "id", "key", "tried", "upto").distinct()
-        pairs = join_by_size(holders, later, "line", small_rows=rows).where(
-            (F.col("id") > F.col("owner")) & (spread >= F.col("tried")) & (spread < F.col("upto"))
-        )
-        more = align(pairs.select("key", "owner"))
-        left = standing(left.where("upto < 1").drop("tried").withColumnRenamed("upto", "tried"), more)
-        dropped = dropped.union(more)
-    return dropped
+    by_rarest = align(shared.groupBy("key").agg(F.min_by("owner", F.struct("n", "place")).alias("owner")))
+    gone = by_rarest.select("key", F.explode("dropped").alias("place"))
+    standing = shared.join(gone, ["key", "place"], "left_anti")
+    return by_rarest.union(align(standing.select("key", "owner").distinct()))
 
 
 def remove_shared_lines(
@@ -189,8 +192,9 @@ def remove_shared_lines(
 ) -> DataFrame:
     """All rows and columns, with lines gone that align with an earlier document's.
 
-    A block of aligned lines is removed if one of them has ``min_words`` words;
-    shorter lines alone are too common to tell.  Lines are compared without white
+    A common block of lines is removed if one of them has ``min_words`` words;
+    shorter lines alone are too common to tell.  So every line of that length goes
+    if an earlier document holds it anywhere.  Lines are compared without white
     space at their ends.  Documents are ordered by id (whole numbers; null counts
     as the largest), and rows with equal ids don't count as each other's copies.
     A row whose text is all copied is dropped; null and blank texts stay.
@@ -202,7 +206,7 @@ def remove_shared_lines(
             documents.select(order, key, utf8(text_column)),
             partial(_hash_lines, min_words),
             "id long, key long, lines array<long>",
-        )
+        ).dropDuplicates(["key"])
     )
     masks = map_batches(
         _aligned_places(hashed).groupBy("key").agg(F.collect_list("dropped").alias("places")), _masks, "key long, keep array<boolean>"
