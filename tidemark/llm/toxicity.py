@@ -1,7 +1,7 @@
 """Toxicity scores from the nearest labelled examples.
 
 Labelled documents show which terms go with a label; terms are whole words and
-word stems of four letters, so that inflected and compounded words count too.
+word beginnings of three to eight letters, so that inflected and compounded words count too.
 Documents are compared by the exact TF-IDF cosine over these terms.  The
 examples stand in an inverted index whose posting lists are cut into blocks with
 the largest weight of each, so that blocks which can't hold a nearer example are
@@ -24,15 +24,15 @@ from pyspark.sql import functions as F
 from tidemark.llm.texts import batch, map_batches, type_of, utf8, words
 from tidemark.operators.materialize import materialize
 
-STEM = 4
+# Shortest and longest beginnings of words that are terms, in letters.
+STEMS = (3, 8)
 
 
 def word_terms(word: bytes) -> tuple[bytes, ...]:
-    """The word, and its first letters marked as a stem if it is longer."""
-    if len(word) <= STEM:
-        return (word,)
-    stem = word[: STEM * 4].decode("utf-8", "ignore")[:STEM].encode()
-    return (word, stem + b"*")
+    """The word, and its beginnings, marked as such."""
+    shortest, longest = STEMS
+    start = word[: (longest + 1) * 4].decode("utf-8", "ignore")
+    return (word, *(start[:n].encode() + b"*" for n in range(shortest, min(longest, len(start) - 1) + 1)))
 
 
 class Vectoriser:
@@ -167,7 +167,7 @@ def train_toxicity_model(
     examples_per_label: int = 3_000,
     min_association: float = 30.0,
     min_share: float = 0.01,
-    neighbours: int = 15,
+    neighbours: int = 7,
 ) -> ToxicityModel:
     """Choose terms from labelled documents and index a bounded number of examples.
 
