@@ -68,3 +68,15 @@ def test_windows_take_any_aggregate(spark, rule):
     assert rows(largest, ["total"])[-1 if rule else 1] == (9,)
     spread = api.tumbling_sum(df, 10_000, rule, F.col("v"), reduce=lambda v: F.max(v) - F.min(v))
     assert (4,) in rows(spread, ["total"])
+
+
+def test_a_group_of_several_batches_with_a_column_that_is_never_null(spark):
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "10")
+    try:
+        df = spark.range(100).selectExpr("id div 50 as key", "id as seq", "id as value")
+        candles = reduce_groups(df.select("key", "seq", *single_candle(F.col("value"))), ["key"], combine_candles, "seq")
+        assert rows(candles, ["key", "open", "close"]) == [(0, 0, 49), (1, 50, 99)]
+    finally:
+        spark.conf.set(key, before)

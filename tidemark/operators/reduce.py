@@ -53,7 +53,8 @@ def _combine_runs(table: pa.Table, keys: Sequence[str], values: Sequence[str], c
     reduced = pa.Table.from_pandas(frame, schema=table.select(values).schema, preserve_index=False)
     out = table.select(keys).take(pa.array(rows))
     for value in values:
-        out = out.append_column(value, reduced[value])
+        # Keeps whether the column may hold nulls, so that tables of different batches fit together.
+        out = out.append_column(reduced.schema.field(value), reduced[value])
     return out
 
 
