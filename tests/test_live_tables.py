@@ -136,3 +136,19 @@ def test_a_condition_works_live(spark, delay):
         run_to_end(live.start_live_windows(spark, f"{root}/in", f"{root}/out", f"{root}/ck", rule, 10_000))
     closed = read_results(spark, f"{root}/out").select(F.unix_millis("window_start"), "key", "count")
     assert rows(closed) == [(10000, "a", 2)]
+
+
+def test_one_batch_of_many_files_moves_the_watermark_after_each(spark):
+    root = folder()
+    # Made-up arrivals: 4 is late after file 1, though a copy of 2 comes in between; file 3 has no valid line.
+    files = [[(1, "10000 a"), (2, "23000 a")], [(2, "23000 a"), (4, "11000 b")], [(5, "bad")], [(6, "33000 c")]]
+    for number, lines in enumerate(files):
+        deliver(f"{root}/in", f"{number}.json", "".join(_relay(*line) for line in lines))
+    query = live.start_live_windows(
+        spark, f"{root}/in", f"{root}/out", f"{root}/ck", BoundedDelay(3_000), 10_000, state_partitions=1, trace_dir=f"{root}/trace"
+    )
+    assert len(run_to_end(query)) == 1
+    closed = read_results(spark, f"{root}/out").select(F.unix_millis("window_start"), "key", "count")
+    assert rows(closed) == [(10000, "a", 1), (20000, "a", 1)]
+    trace = live.watermark_trace(spark, f"{root}/in", f"{root}/ck", f"{root}/trace", 10_000)
+    assert rows(trace, ["first_seq", "watermark_ms"]) == [(1, 19999), (2, 19999), (5, 19999), (6, 29999)]
