@@ -392,3 +392,15 @@ def test_split_buffer_equals_batch_for_any_cut(spark):
         ))
     got = rows(read_results(spark, f"{root}/out"), ["seq", "shard", "batch_no"])
     assert got == sorted(want)
+
+
+def test_few_tasks_look_up_the_files_of_a_micro_batch(spark, tmp_path):
+    for n in range(100):
+        deliver(str(tmp_path / "in"), f"{n}.txt", f"line {n}\n")
+    query = live.start_text_lines(spark, str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck"))
+    run_to_end(query)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
+    tasks = [info.numTasks for info in map(tracker.getStageInfo, stages) if info]
+    assert tasks and max(tasks) < 100
+    assert read_results(spark, str(tmp_path / "out")).count() == 100
