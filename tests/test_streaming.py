@@ -404,3 +404,20 @@ def test_few_tasks_look_up_the_files_of_a_micro_batch(spark, tmp_path):
     tasks = [info.numTasks for info in map(tracker.getStageInfo, stages) if info]
     assert tasks and max(tasks) < 100
     assert read_results(spark, str(tmp_path / "out")).count() == 100
+
+
+def test_spikes_of_many_keys_need_few_state_entries(spark, tmp_path):
+    # Twelve values of 3,000 keys; the last one of every tenth key stands out.
+    values = spark.range(36_000).selectExpr(
+        "id as seq", "id % 3000 as key", "if(id >= 33000 and id % 10 = 0, -51, 5) as value", "timestamp '2024-01-01' as arrived_at"
+    ).withColumn("value", F.col("value").cast("bigint"))
+    entries = []
+    for half in (values.where("seq < 20000"), values.where("seq >= 20000")):
+        half.coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+        query = live.start_value_spikes(
+            spark, str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck"), state_partitions=2
+        )
+        entries += [p["stateOperators"][0]["numRowsTotal"] for p in run_to_end(query)]
+    found = read_results(spark, str(tmp_path / "out"))
+    assert rows(found, ["seq", "key", "value"]) == [(n, n - 33_000, -51) for n in range(33_000, 36_000, 10)]
+    assert 0 < max(entries) < 3_000
