@@ -17,7 +17,7 @@ from tidemark.operators.eventtime import BoundedDelay, Markers
 from tidemark.plans import live
 from tidemark.sources.counter import counter_range, counter_stream
 from tidemark.sources.results import read_results
-from tidemark.streaming.jobs import run_to_end, start_files
+from tidemark.streaming.jobs import run_to_end, session_settings, start_files
 from tidemark.streaming.sinks import UpsertLog
 
 _clock = [time.time() - 10_000]
@@ -406,6 +406,25 @@ def test_few_tasks_look_up_the_files_of_a_micro_batch(spark, tmp_path):
     assert read_results(spark, str(tmp_path / "out")).count() == 100
 
 
+def test_rows_of_a_frequent_word_stay_spread_in_later_micro_batches(spark, tmp_path):
+    lines = spark.range(8_000).selectExpr(
+        "id as line_id", "'f' as file_name", "int(id) as line_no", "timestamp '2024-01-01' as arrived_at", "'often' as value"
+    )
+    # As with too many words to broadcast and too many rows to gather in one task.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, settings):
+        for half in (lines.where("line_id < 4000"), lines.where("line_id >= 4000")):
+            half.coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+            run_to_end(
+                live.start_running_word_counts_split(
+                    spark, str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "totals"), str(tmp_path / "ck")
+                )
+            )
+    out = read_results(spark, str(tmp_path / "out"))
+    assert out.where("count = line_id + 1").count() == 8_000
+    assert out.where("line_id >= 4000").select(F.input_file_name()).distinct().count() > 1
+
+
 def test_spikes_of_many_keys_need_few_state_entries(spark, tmp_path):
     # Twelve values of 3,000 keys; the last one of every tenth key stands out.
     values = spark.range(36_000).selectExpr(

@@ -8,7 +8,8 @@ into order ranges, and carries every key's total from batch to batch in an
 
 1. carry = the totals table as of batch ``N - 1`` (an exact read of the log,
    so a re-run of batch ``N`` sees the same carry);
-2. rows of batch ``N`` get their in-batch running total plus the carry;
+2. the carry joins the rows of batch ``N`` as each key's first row, so the running
+   total includes it and no join gathers a hot key's rows in one task;
 3. the rows are written under batch ``N`` (a re-run replaces them), then the
    new totals of the keys seen in batch ``N`` are logged under ``N``.
 
@@ -64,37 +65,31 @@ class CarriedRunningTotals:
         )
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         rows = batch.select(*self.columns).persist()
         try:
             measure = F.lit(1) if self.value is None else F.col(self.value)
-            kind = "count" if self.value is None else "sum"
-            local = running_aggregate(
-                rows,
-                [self.key],
-                [F.col(c) for c in self.order],
-                self.order[0],
-                [Running("_local", kind, measure)],
-            )
-            batch_totals = rows.groupBy(self.key).agg(
-                F.coalesce(F.sum(measure), F.lit(0)).cast("bigint").alias("_batch")
-            )
+            measured = rows.select("*", measure.cast("bigint").alias("_measure"), F.lit(True).alias("_new"))
             carry = self.carry(rows, batch_id)
-            if carry is None:
-                carry = spark.createDataFrame([], rows.select(self.key).schema).withColumn(
-                    "_carry", F.lit(None).cast("bigint")
-                )
-            local = local.join(carry, self.key, "left")
-            batch_totals = batch_totals.join(carry, self.key, "left")
-            out = local.select(
-                *self.columns,
-                (F.col("_local") + F.coalesce(F.col("_carry"), F.lit(0))).cast("bigint").alias(self.output),
+            if carry is not None:
+                carry = carry.persist()
+                first = carry.select(self.key, F.col("_carry").alias("_measure"), F.lit(False).alias("_new"))
+                measured = measured.unionByName(first, allowMissingColumns=True)
+            place = F.when(F.col("_new"), F.col(self.order[0]).cast("double")).otherwise(F.lit(float("-inf")))
+            running = running_aggregate(
+                measured,
+                [self.key],
+                [F.col("_new"), *[F.col(c) for c in self.order]],
+                place,
+                [Running("_running", "sum", F.col("_measure"))],
             )
+            out = running.where("_new").select(*self.columns, F.col("_running").cast("bigint").alias(self.output))
             write_batch(out, self.results_dir, batch_id)
-            totals = batch_totals.select(
-                self.key, (F.col("_batch") + F.coalesce(F.col("_carry"), F.lit(0))).alias("total")
+            totals = measured.groupBy(self.key).agg(
+                F.coalesce(F.sum("_measure"), F.lit(0)).cast("bigint").alias("total")
             )
             self.totals.write_batch(totals, batch_id)
+            if carry is not None:
+                carry.unpersist()
         finally:
             rows.unpersist()
 
