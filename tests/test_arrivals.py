@@ -51,6 +51,20 @@ def test_copies_are_dropped_however_late_and_state_stays_small(spark):
     assert state.count() == 16
 
 
+def test_numbers_that_leave_gaps_take_few_state_entries(spark):
+    root = folder()
+    job = (f"{root}/in", f"{root}/staged", f"{root}/ck")
+    for part in range(2):
+        fresh = range(part * 50_000, part * 50_000 + 50_000, 100)
+        copies = range(0, part * 50_000, 700)
+        deliver(f"{root}/in", f"{part}.json", "".join(_relay(seq, f"{seq} a") for seq in [*fresh, *copies]))
+        run_to_end(live.start_event_ingest(spark, *job, state_partitions=2))
+    staged = read_results(spark, job[1])
+    assert staged.count() == 1000 and staged.select("seq").distinct().count() == 1000
+    state = spark.read.format("statestore").option("stateVarName", "seen").load(job[2])
+    assert state.count() == 4
+
+
 def test_spikes_compare_exactly_with_the_last_values():
     fives = [5, -5] * 5
     assert spikes(np.array([51, 50, -111]), fives, 10).tolist() == [True, False, False]
