@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from helpers import rows
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from test_streaming import deliver
 from tidemark.operators.sessions import sessions
 from tidemark.plans import live
 from tidemark.sources.results import read_results
-from tidemark.streaming.arrivals import first_seen, merge_intervals
+from tidemark.streaming.arrivals import first_seen, merge_intervals, pack_rows
 from tidemark.streaming.jobs import run_to_end
 from tidemark.streaming.spikes import spikes
 
@@ -65,6 +66,31 @@ def test_numbers_that_leave_gaps_take_few_state_entries(spark):
     assert state.count() == 4
 
 
+def test_copies_from_far_back_touch_few_state_entries(spark):
+    root = folder()
+    job = (f"{root}/in", f"{root}/staged", f"{root}/ck")
+    numbers = range(0, 8_000_000, 40_000)
+    for part in range(2):
+        deliver(f"{root}/in", f"{part}.json", "".join(_relay(seq + 16 * part * (seq % 3), f"{seq} a") for seq in numbers))
+        run_to_end(live.start_event_ingest(spark, *job, state_partitions=2))
+    expected = {seq + 16 * part * (seq % 3) for part in range(2) for seq in numbers}
+    assert sorted(r["seq"] for r in read_results(spark, job[1]).select("seq").collect()) == sorted(expected)
+    state = spark.read.format("statestore").option("stateVarName", "seen").load(job[2])
+    assert state.count() == 1
+
+
+def test_rows_of_a_stretch_are_packed_into_one_value():
+    rows = pa.table({"seq": [5, 1, 9, 1], "sets_ms": [2**62 + 1, None, 7, None], "_lane": [1, 1, 0, 1], "_stretch": [0, 0, 0, 3]})
+    packed = pa.Table.from_batches(pack_rows(rows.to_batches())).to_pylist()
+    unpacked = {(p["_lane"], p["_stretch"]): pa.ipc.open_stream(p["rows"]).read_all().to_pydict() for p in packed}
+    assert len(packed) == 3
+    assert unpacked == {
+        (0, 0): {"seq": [9], "sets_ms": [7]},
+        (1, 0): {"seq": [5, 1], "sets_ms": [2**62 + 1, None]},
+        (1, 3): {"seq": [1], "sets_ms": [None]},
+    }
+
+
 def test_spikes_compare_exactly_with_the_last_values():
     fives = [5, -5] * 5
     assert spikes(np.array([51, 50, -111]), fives, 10).tolist() == [True, False, False]
