@@ -5,12 +5,14 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pyarrow as pa
 from helpers import rows
 
 from tidemark.operators.snapshots import continued_offsets
 from tidemark.sources.counter import counter_range
 from tidemark.sources.results import read_results, write_results
-from tidemark.sources.text import read_lines, read_text, write_text_files
+from tidemark.sources.text import _file_texts, read_lines, read_text, write_text_files
+from tidemark.streaming.jobs import session_settings
 
 
 def test_text_files_round_trip(spark):
@@ -34,6 +36,17 @@ def test_text_files_round_trip(spark):
     assert back == sorted(expected)
 
 
+def test_lines_of_a_file_are_written_together(spark, tmp_path):
+    names, lines = ["a", "a", "b", "a"], ["x", "", "é", "y\r"]
+    texts = [(name, bytes(text), count) for name, text, count in _file_texts(pa.record_batch({"name": names, "line": lines}))]
+    assert texts == [("a", b"x\n", 2), ("b", "é".encode(), 1), ("a", b"y\r", 1)]
+    # A file may reach over several Arrow batches.
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        df = spark.range(20).selectExpr("concat('f', id div 10) name", "id line_no", "concat('line ', id) value")
+        assert rows(write_text_files(df, str(tmp_path), "name")) == [("f0", 10), ("f1", 10)]
+    assert (tmp_path / "f1").read_text() == "".join(f"line {n}\n" for n in range(10, 20))
+
+
 def test_results_rerun_replaces(spark):
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/out"
     df = spark.createDataFrame([(1, "x"), (2, "y")], "k long, v string")
